@@ -111,12 +111,14 @@ def shannon_diversity_per_event(spark: SparkSession, root: str) -> DataFrame:
     """Richness and Shannon diversity of counted taxa at each sampling event of each survey."""
     c = combined.counted(abundance_long(spark, root)).filter(F.col("SampleDateUTC").isNotNull())
     per_taxon = c.groupBy(*SURVEY, *EVENT, "taxon").agg(F.sum("value").alias("v"))
-    # -sum p ln p with p = v / T equals ln T - (sum v ln v) / T, so one pass suffices.
+    # An event holds at most one value per taxon, so its list is bounded by the taxonomy.
+    # -sum p ln p is summed term by term: the shortcut ln T - (sum v ln v) / T cancels
+    # badly and leaves rounding noise where the diversity is (near) zero.
     g = per_taxon.groupBy(*SURVEY, *EVENT).agg(
-        F.count(F.lit(1)).alias("richness"), F.sum("v").alias("total"),
-        F.sum(F.col("v") * F.log(F.col("v"))).alias("_vlv"))
-    shannon = F.log(F.col("total")) - F.col("_vlv") / F.col("total")
-    return g.select(*SURVEY, *EVENT, "richness", F.greatest(shannon, F.lit(0.0)).alias("shannon"), "total")
+        F.count(F.lit(1)).alias("richness"), F.sum("v").alias("total"), F.collect_list("v").alias("_vs"))
+    total = F.col("total")
+    shannon = -F.aggregate("_vs", F.lit(0.0), lambda acc, v: acc + (v / total) * F.log(v / total))
+    return g.select(*SURVEY, *EVENT, "richness", shannon.alias("shannon"), "total")
 
 
 def taxon_cooccurrence_counts(spark: SparkSession, root: str, min_events: int = 20) -> DataFrame:

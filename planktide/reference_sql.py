@@ -49,8 +49,18 @@ def reference_sql(name: str) -> str:
                 order.append(dep)
 
     visit(name)
-    body = _file(name).read_text().strip()
+    body = _strip_comments(_file(name).read_text())
     if not order:
         return body
-    ctes = ",\n".join(f"{dep} AS (\n{_file(dep).read_text().strip()}\n)" for dep in order)
+    ctes = ",\n".join(f"{dep} AS (\n{_strip_comments(_file(dep).read_text())}\n)" for dep in order)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
+
+
+def _strip_comments(text: str) -> str:
+    """The statement without its leading comment lines."""
+    lines = text.strip().splitlines()
+    while lines and lines[0].startswith("--"):
+        lines.pop(0)
+    return "\n".join(lines).strip()
