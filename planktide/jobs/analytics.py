@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from planktide.functions import clock, geo
 from planktide.jobs import surveys as sj
+from planktide.operators import abundance as ab
 from planktide.plans import combined
 from planktide.plans.cooccurrence import cooccurrence_counts
 from planktide.plans.surveys import EVENT, NO_TAXA
@@ -134,11 +135,10 @@ def zoo_tow_presence_absence(spark: SparkSession, root: str) -> DataFrame:
     """For every tow event and every taxon the tow survey records: present, absent or not counted."""
     z = sj.zoo_tow_frame(spark, root)
     real = F.col("Species").isNotNull() & (F.col("Species") != NO_TAXA)
-    # The survey's taxon list (bounded by the taxonomy) as one scalar, exploded on each event.
-    taxa = z.filter(real).select(F.sort_array(F.collect_set("Species"))).scalar()
     has_event = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull() & F.col("SampleDateUTC").isNotNull()
     events = z.filter(has_event).select(*EVENT).distinct()
-    grid = events.select(*EVENT, F.explode(taxa).alias("Species"))
+    taxa = z.filter(real).select("Species").distinct()
+    grid = ab.pair_with_all(events, taxa)
     states = (z.filter(has_event & real).groupBy(*EVENT, "Species")
               .agg(F.max(F.when(F.col("ZAbund_m3") > 0, 2).when(F.col("ZAbund_m3") < 0, 1).otherwise(0)).alias("_s")))
     j = grid.join(states, [*EVENT, "Species"], "left")

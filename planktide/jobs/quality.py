@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from planktide.functions import text
 from planktide.operators import abundance as ab
@@ -268,37 +266,9 @@ def no_taxa_markers(spark: SparkSession, root: str) -> DataFrame:
                                   F.col("ZAbund_m3").alias("abundance"))))
 
 
-_CHAIN_SCHEMA = T.StructType([T.StructField("survey", T.StringType()), T.StructField("taxon_name", T.StringType()),
-                              T.StructField("root_name", T.StringType()), T.StructField("depth", T.IntegerType()),
-                              T.StructField("cyclic", T.BooleanType())])
-
-
-def _walk_chains(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Follow parent links of one survey's log (a small, fixed-size table)."""
-    parent = dict(zip(pdf["TaxonName"], pdf["parent"]))
-    rows = []
-    for name in pdf["TaxonName"]:
-        cur, depth, seen, root, cyclic = name, 0, {name}, None, False
-        while True:
-            p = parent.get(cur)
-            if p is None or (isinstance(p, float)) or p == cur:
-                root = cur
-                break
-            depth += 1
-            if p not in parent:
-                root = p
-                break
-            if p in seen:
-                cyclic, root = True, None
-                break
-            seen.add(p)
-            cur = p
-        rows.append((pdf["survey"].iloc[0], name, root, depth, cyclic))
-    return pd.DataFrame(rows, columns=["survey", "taxon_name", "root_name", "depth", "cyclic"])
-
-
 def taxon_parent_chain(spark: SparkSession, root: str) -> DataFrame:
     """Each logged name followed up its parent links to the coarsest name the log reaches."""
     log = tb.read_changelog(spark, root).filter(F.col("TaxonName").isNotNull())
-    names = log.groupBy("survey", "TaxonName").agg(F.min("ParentName").alias("parent"))
-    return names.groupBy("survey").applyInPandas(_walk_chains, _CHAIN_SCHEMA)
+    parents = log.groupBy("survey", "TaxonName").agg(F.min("ParentName").alias("ParentName"))
+    return tx.follow_parents(parents).select(
+        "survey", F.col("TaxonName").alias("taxon_name"), "root_name", "depth", "cyclic")

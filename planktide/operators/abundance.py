@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 
 # The value that marks a taxon as not yet counted when the sample was taken.
 NOT_COUNTED = -999.0
+# Largest value list ``pair_with_all`` sends whole to every task; beyond it the grid is shuffled.
+MAX_BROADCAST_VALUES = 200_000
+# Buckets the values are spread over when the grid is built by a shuffle.
+GRID_BUCKETS = 64
+# Largest taxon-by-year table broadcast to the samples when placing sentinels.
+MAX_BROADCAST_TAXON_YEARS = 1_000_000
+# Buckets each year's samples are spread over when that table is too large to broadcast.
+YEAR_SALTS = 64
 
 
 def null_safe_key_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
@@ -66,12 +74,19 @@ def first_row_per_taxon(totals: DataFrame, key: str, taxon: str,
     return out.select(F.col(taxon), *[F.col(f"_best.{c}").alias(c) for c in order])
 
 
-def not_counted_candidates(samples: DataFrame, firsts: DataFrame, clock_wall: Column) -> DataFrame:
+def not_counted_candidates(samples: DataFrame, firsts: DataFrame, clock_wall: Column,
+                           max_broadcast: int = MAX_BROADCAST_TAXON_YEARS, salts: int = YEAR_SALTS) -> DataFrame:
     """Every (sample, taxon) pair whose clock time is strictly before the taxon's start date.
 
     ``firsts`` holds one row per taxon with its ``StartDate``. A null date or clock
-    gives no pair. The join is an equi-join on calendar year: each taxon is listed
-    once for every year from the earliest sample year to its start year.
+    gives no pair. The inequality becomes an equi-join on calendar year: each taxon is
+    listed once for every year from the earliest sample year to its start year, so a
+    sample only meets the taxa that start in or after its own year.
+
+    The taxon-year side is counted first. Up to ``max_broadcast`` rows it is broadcast
+    and the samples stay where they are; beyond that, samples are spread over
+    ``salts`` buckets per year and the taxon-years copied to each bucket, so one year
+    of samples never lands in a single task.
     """
     s = samples.withColumn("_clock", clock_wall).filter(F.col("_clock").isNotNull())
     s = s.withColumn("_year", F.year("_clock"))
@@ -79,7 +94,12 @@ def not_counted_candidates(samples: DataFrame, firsts: DataFrame, clock_wall: Co
     start_year = F.year("StartDate")
     years = F.when(floor_year <= start_year, F.sequence(floor_year, start_year))
     t = firsts.filter(F.col("StartDate").isNotNull()).withColumn("_year", F.explode(years))
-    j = s.join(t, "_year", "inner")
+    if t.count() <= max_broadcast:
+        j = s.join(F.broadcast(t), "_year", "inner")
+    else:
+        s = s.withColumn("_salt", F.pmod(F.xxhash64(*samples.columns), F.lit(salts)))
+        t = t.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        j = s.join(t, ["_year", "_salt"], "inner").drop("_salt")
     return j.filter(F.col("_clock") < F.col("StartDate").cast("timestamp_ntz")).drop("_year", "_clock")
 
 
@@ -88,12 +108,13 @@ def backfill_not_counted(samples: DataFrame, tracked: DataFrame, firsts: DataFra
                          group: str | None = None) -> DataFrame:
     """Observed tracked totals on their samples, plus ``-999`` where a taxon was not yet counted.
 
-    ``tracked`` holds totals per sample key, ``StartDate``, taxon (and ``group``).
+    ``tracked`` holds totals per sample key, ``StartDate``, taxon (and ``group``);
+    ``firsts`` one row per taxon with the start date (and group) of its first row.
     Each sample gets its observed rows for every tracked taxon; where a sample has no
-    observed row for a taxon and its clock is before the taxon's first-row start date,
-    a sentinel row with that start date (and that row's group) is added. Samples of an
-    observed row without a sample are dropped. The result has the sample columns,
-    ``StartDate``, the taxon (and group) columns and ``value``.
+    observed row for a taxon and its clock is before the taxon's start date, a
+    sentinel row with that start date (and that row's group) is added. Observed rows
+    without a sample are dropped. The result has the sample columns, ``StartDate``,
+    the taxon (and group) columns and ``value``.
     """
     tcols = [taxon] + ([group] if group else [])
     observed = null_safe_key_join(samples, tracked.select(key, "StartDate", *tcols, value), key, "inner")
@@ -148,3 +169,24 @@ def tag_project(df: DataFrame, number: int) -> DataFrame:
 
 def project_output(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*columns)
+
+
+def pair_with_all(rows: DataFrame, values: DataFrame, max_broadcast: int = MAX_BROADCAST_VALUES,
+                  buckets: int = GRID_BUCKETS) -> DataFrame:
+    """Every row of ``rows`` paired with every row of the one-column ``values``.
+
+    For grids that are the result itself (each sample against each taxon a survey
+    records). When ``values`` holds at most ``max_broadcast`` rows (counted first), they
+    are gathered into one list by Spark and broadcast, and each task expands its own
+    rows; the big side is never shuffled. Otherwise the values are spread over
+    ``buckets`` buckets and each row is sent once to every bucket, so the grid is
+    built by an ordinary equi-join.
+    """
+    col = values.columns[0]
+    n = values.count()
+    if n <= max_broadcast:
+        listed = values.agg(F.collect_list(col).alias("_vals"))
+        return rows.join(F.broadcast(listed), how="inner").select(*rows.columns, F.explode("_vals").alias(col))
+    spread = values.withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    sent = rows.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return sent.join(spread, "_b").drop("_b")

@@ -53,3 +53,12 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
     write_table(df, path, partition_by)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder, when one is set.
+
+    Used by iterative plans to keep their lineage short; without a checkpoint folder
+    the plan is returned as it is.
+    """
+    return df.checkpoint(eager=True) if _checkpoint_dir(df.sparkSession) else df

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planktide.functions import text
+from planktide.operators.sinks import cut_lineage
 
 # Phytoplankton groups left out of the species-level tables.
 PHYTO_EXCLUDED_GROUPS = ("Ciliate", "Other")
@@ -101,3 +102,56 @@ def recode_ciliophora(c="TaxonGroup"):
 
 def merge_copepod_orders(c="TaxonGroup"):
     return text.recode(c, COPEPOD_ORDERS, "Copepod")
+
+
+def follow_parents(parents: DataFrame, scope: str = "survey", name: str = "TaxonName",
+                   parent: str = "ParentName", checkpoint_every: int = 4) -> DataFrame:
+    """Follow each name's parent links within its ``scope`` to the coarsest name reached.
+
+    ``parents`` holds one row per scope and name with its (nullable) parent. A step
+    goes from a name to its parent when the parent differs from the name; the walk
+    stops at a name without a different parent (the root is that name), at a parent
+    that is not itself listed (the root is that parent; the step counts), or on
+    reaching a name already on the path (``cyclic``, no root). Adds ``root_name``,
+    ``depth`` (steps taken) and ``cyclic``.
+
+    Each round advances every unfinished walk by one link with a join against the
+    parent table, so the number of rounds is the longest chain, not the number of
+    names; lineage is cut every ``checkpoint_every`` rounds.
+    """
+    links = parents.select(F.col(scope).alias("_s"), F.col(name).alias("_n"), F.col(parent).alias("_p"))
+    listed = parents.select(F.col(scope).alias("_s"), F.col(name).alias("_q"), F.lit(True).alias("_listed"))
+    step = (links.join(listed, (links["_s"] == listed["_s"]) & (links["_p"] == listed["_q"]), "left")
+            .select(links["_s"], "_n", "_p", F.coalesce("_listed", F.lit(False)).alias("_listed")))
+    walks = parents.select(F.col(scope), F.col(name), F.col(name).alias("_cur"), F.lit(0).alias("depth"),
+                           F.array(F.col(name)).alias("_path"))
+    done = []
+    rounds = 0
+    while True:
+        j = walks.join(step, (walks[scope] == step["_s"]) & (walks["_cur"] == step["_n"]), "left")
+        p = F.col("_p")
+        stops_here = p.isNull() | (p == F.col("_cur"))
+        moved = F.col("depth") + 1
+        state = (F.when(stops_here, F.lit("root_here"))
+                 .when(~F.col("_listed"), F.lit("root_parent"))
+                 .when(F.array_contains("_path", p), F.lit("cyclic"))
+                 .otherwise(F.lit("walking")))
+        j = j.select(scope, name, "_cur", "depth", "_path", "_p", state.alias("_state"))
+        j = cut_lineage(j) if rounds % checkpoint_every == checkpoint_every - 1 else j
+        finished = j.filter(F.col("_state") != "walking").select(
+            scope, name,
+            F.when(F.col("_state") == "root_here", F.col("_cur"))
+             .when(F.col("_state") == "root_parent", F.col("_p")).alias("root_name"),
+            F.when(F.col("_state") == "root_here", F.col("depth")).otherwise(moved).cast("int").alias("depth"),
+            (F.col("_state") == "cyclic").alias("cyclic"))
+        done.append(finished)
+        walks = j.filter(F.col("_state") == "walking").select(
+            scope, name, F.col("_p").alias("_cur"), moved.alias("depth"),
+            F.array_append("_path", F.col("_p")).alias("_path"))
+        rounds += 1
+        if walks.isEmpty():
+            break
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out

@@ -2,47 +2,56 @@
 
 With an event-by-taxon incidence matrix M, the co-occurrence counts are M^T M.
 Events are grouped per event (one row holding the event's taxa, bounded by the
-taxonomy), and each partition multiplies its own chunk of rows with numpy, emitting
-one partial count per taxon pair seen in the partition. Spark then sums the partials
-per pair. No per-event pair rows are produced, and memory per task is bounded by the
-chunk size times the number of taxa present in the chunk.
+taxonomy), and each partition multiplies chunks of those rows with numpy, emitting
+one partial count per taxon pair seen in the chunk. Spark sums the partials per pair,
+combining them inside each task before the shuffle. No per-event pair rows are
+produced, and a chunk's matrix is capped at ``max_cells`` entries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_EVENTS = 20_000
+# Entries allowed in one chunk's dense incidence matrix (float32, so 16 MB).
+MAX_CELLS = 4_000_000
 _PAIR_SCHEMA = "taxon_a string, taxon_b string, n_events long"
 
 
-def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    acc: dict[tuple[str, str], int] = {}
-    for pdf in batches:
-        for start in range(0, len(pdf), CHUNK_EVENTS):
-            chunk = pdf["taxa"].iloc[start:start + CHUNK_EVENTS]
-            lengths = chunk.map(len).to_numpy()
-            if lengths.sum() == 0:
-                continue
-            flat = np.concatenate([np.asarray(t, dtype=object) for t in chunk if len(t)])
-            codes, names = pd.factorize(flat, sort=True)
-            rows = np.repeat(np.arange(len(chunk)), lengths)
-            m = np.zeros((len(chunk), len(names)), dtype=np.float32)
-            m[rows, codes] = 1.0
-            c = m.T @ m
-            ia, ib = np.nonzero(np.triu(c, k=1))
-            for a, b, n in zip(ia, ib, c[ia, ib]):
-                key = (names[a], names[b])
-                acc[key] = acc.get(key, 0) + int(n)
-    if acc:
-        keys = list(acc)
-        yield pd.DataFrame({"taxon_a": [k[0] for k in keys], "taxon_b": [k[1] for k in keys],
-                            "n_events": np.fromiter(acc.values(), dtype=np.int64, count=len(acc))})
+def partial_pair_counts(max_cells: int = MAX_CELLS):
+    """A ``mapInPandas`` function turning rows of per-event taxon lists into partial pair counts.
+
+    Built as a closure so that Spark ships it to Python workers by value, with no
+    import of this package needed there.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            lists = [t for t in pdf["taxa"] if t is not None and len(t) > 1]
+            start = 0
+            while start < len(lists):
+                # Grow the chunk while its incidence matrix stays within the cell budget.
+                end, seen = start, 0
+                while end < len(lists) and (end == start or (end - start + 1) * (seen + len(lists[end])) <= max_cells):
+                    seen += len(lists[end])
+                    end += 1
+                chunk = lists[start:end]
+                start = end
+                lengths = np.fromiter((len(t) for t in chunk), dtype=np.int64, count=len(chunk))
+                codes, names = pd.factorize(np.concatenate([np.asarray(t, dtype=object) for t in chunk]), sort=True)
+                m = np.zeros((len(chunk), len(names)), dtype=np.float32)
+                m[np.repeat(np.arange(len(chunk)), lengths), codes] = 1.0
+                c = m.T @ m
+                ia, ib = np.nonzero(np.triu(c, k=1))
+                if len(ia):
+                    yield pd.DataFrame({"taxon_a": np.asarray(names, dtype=object)[ia],
+                                        "taxon_b": np.asarray(names, dtype=object)[ib],
+                                        "n_events": c[ia, ib].astype(np.int64)})
+
+    return run
 
 
 def cooccurrence_counts(incidence: DataFrame, event: list[str], taxon: str, min_events: int = 1) -> DataFrame:
@@ -51,7 +60,7 @@ def cooccurrence_counts(incidence: DataFrame, event: list[str], taxon: str, min_
     ``incidence`` has one row per (event, taxon) presence; repeats are removed here.
     """
     per_event = (incidence.select(*event, taxon).distinct()
-                 .groupBy(*event).agg(F.sort_array(F.collect_list(taxon)).alias("taxa")))
-    partial = per_event.select("taxa").mapInPandas(_partial_counts, _PAIR_SCHEMA)
+                 .groupBy(*event).agg(F.collect_list(taxon).alias("taxa")))
+    partial = per_event.select("taxa").mapInPandas(partial_pair_counts(), _PAIR_SCHEMA)
     return (partial.groupBy("taxon_a", "taxon_b").agg(F.sum("n_events").cast("long").alias("n_events"))
             .filter(F.col("n_events") >= min_events))

@@ -25,6 +25,7 @@ from planktide.functions import clock, text
 from planktide.operators import abundance as ab
 from planktide.operators import samples as sm
 from planktide.operators import taxonomy as tx
+from planktide.operators.sinks import cut_lineage
 
 EVENT = ("Latitude", "Longitude", "SampleDateUTC")
 PHYTO_COLUMNS = ("Latitude", "Longitude", "SampleDateUTC", "TaxonName", "Cells_L", "ProjectNumber")
@@ -141,7 +142,12 @@ def tracked_start_dates(cfg: SurveyConfig, totals: DataFrame) -> DataFrame:
 
 
 def tracked_event_totals(cfg: SurveyConfig, totals: DataFrame, samples: DataFrame) -> DataFrame:
-    """Tracked branch: observed totals and not-counted sentinels, summed per event."""
+    """Tracked branch: observed totals and not-counted sentinels, summed per event.
+
+    The tracked totals feed three steps (observed rows, first rows, the anti-join that
+    finds missing taxa), so they are checkpointed once to the shared folder.
+    """
+    totals = cut_lineage(totals)
     firsts = tracked_start_dates(cfg, totals)
     rows = ab.backfill_not_counted(samples, totals, firsts, cfg.key, "Binomial", _clock(cfg),
                                    cfg.value, group=cfg.group)
