@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from planktide.functions import clock, geo
 from planktide.jobs import surveys as sj
 from planktide.operators import abundance as ab
+from planktide.operators.sinks import cut_lineage
 from planktide.plans import combined
 from planktide.plans.cooccurrence import cooccurrence_counts
 from planktide.plans.surveys import EVENT, NO_TAXA
@@ -181,6 +182,8 @@ def plankton_region_clusters(spark: SparkSession, root: str, k: int = 6, seed: i
     cells = (c.select(geo.grid_cell("Latitude").alias("lat_cell"), geo.grid_cell("Longitude").alias("lon_cell"),
                       token.alias("t")).distinct()
              .groupBy("lat_cell", "lon_cell").agg(F.collect_list("t").alias("taxa")))
+    # The fits pass over the cells several times; keep the survey pipelines out of each pass.
+    cells = cut_lineage(cells)
     vec = CountVectorizer(inputCol="taxa", outputCol="counts", binary=True).fit(cells).transform(cells)
     vec = Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="region").fit(vec)

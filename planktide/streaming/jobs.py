@@ -1,8 +1,8 @@
 """Streaming versions of two jobs, restartable without loss or double counting.
 
 Both read Parquet files as they arrive in a source folder and keep their progress in
-a checkpoint under the session's ``spark.checkpoint.dir``; outputs go under the
-session's table root (see ``planktide.operators.sinks``). Neither uses a watermark,
+a checkpoint beside their output table, under the session's table root (see
+``planktide.operators.sinks``). Neither uses a watermark,
 so no row is ever dropped as late.
 
 * Tow phytoplankton running totals: a stateful aggregation per sample and name in
@@ -19,6 +19,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from planktide.functions import text
@@ -28,12 +29,20 @@ from planktide.sources import tables as tb
 
 
 def _locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    """Output table and checkpoint of a stream, side by side under the session's table root.
+
+    Keeping both under one root means a checkpoint never outlives or predates the
+    table it describes. The source path is part of the name, so streams over
+    different sources never share progress.
+    """
     root = table_root(spark)
-    ck = spark.conf.get("spark.checkpoint.dir", None) or (root and f"{root}/_checkpoints")
-    if not root or not ck:
+    if not root:
         raise ValueError("streaming jobs need spark.checkpoint.dir or planktide.tables.dir set on the session")
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{root}/{name}-{tag}", f"{ck.rstrip('/')}/streams/{name}-{tag}"
+    return f"{root}/{name}-{tag}", f"{root}/_streams/{name}-{tag}"
+
+
+_TOTALS_SCHEMA = "sample string, taxon_name string, total double, n_rows long"
 
 
 def source_glob(root: str, table: str) -> str:
@@ -62,7 +71,10 @@ def start_tow_phyto_totals(spark: SparkSession, source: str, table: str, checkpo
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of every (sample, name) total written by the streaming job."""
-    changes = spark.read.parquet(table)
+    try:
+        changes = spark.read.parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], _TOTALS_SCHEMA)
     latest = changes.groupBy("sample", "taxon_name").agg(
         F.max_by(F.struct("total", "n_rows"), "batch_id").alias("_t"))
     return latest.select("sample", "taxon_name", F.col("_t.total").alias("total"), F.col("_t.n_rows").alias("n_rows"))
@@ -90,4 +102,8 @@ def stream_zoo_flat_records(spark: SparkSession, root: str) -> DataFrame:
     source = source_glob(root, "zoo_flat")
     table, ck = _locations(spark, "zoo_flat_records", source)
     start_zoo_flat_records(spark, source, table, ck).awaitTermination()
-    return spark.read.parquet(table).select(*flat.zoo_other(tb.read_table(spark, root, "zoo_flat")).columns)
+    columns = flat.zoo_other(tb.read_table(spark, root, "zoo_flat")).columns
+    try:
+        return spark.read.parquet(table).select(*columns)
+    except AnalysisException:
+        return flat.zoo_other(spark.createDataFrame([], tb.SCHEMAS["zoo_flat"]))
