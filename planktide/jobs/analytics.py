@@ -24,6 +24,7 @@ SURVEY = ("kingdom", "ProjectNumber")
 
 
 def abundance_long(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of both combined tables in one long form (kingdom, survey, event, taxon, value)."""
     return combined.abundance_long(sj.phyto_all_frame(spark, root), sj.zoo_all_frame(spark, root))
 
 

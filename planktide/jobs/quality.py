@@ -218,8 +218,8 @@ def tracked_taxon_start_dates(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for survey in tb.SURVEYS:
         cfg, _, obs, log = _survey_inputs(spark, root, survey)
-        _, tracked = surveys.prepared_observations(cfg, obs, log)
-        firsts = surveys.tracked_start_dates(cfg, surveys.tracked_sample_totals(cfg, tracked, log))
+        _, tracked = surveys.sample_totals(cfg, obs, log)
+        firsts = surveys.tracked_start_dates(cfg, tracked)
         group = F.col("TaxonGroup") if cfg.group else F.lit(None).cast("string")
         parts.append(firsts.select(F.lit(survey).alias("survey"), F.col("Binomial").alias("binomial"),
                                    "StartDate", group.alias("TaxonGroup")))
@@ -229,7 +229,7 @@ def tracked_taxon_start_dates(spark: SparkSession, root: str) -> DataFrame:
 def stable_station_phyto_totals(spark: SparkSession, root: str) -> DataFrame:
     """Station phytoplankton totals of stable taxa per trip, station, event and binomial."""
     cfg, samples, obs, log = _survey_inputs(spark, root, "station_phyto")
-    stable, _ = surveys.prepared_observations(cfg, obs, log)
+    stable, _ = surveys.sample_totals(cfg, obs, log)
     tot = surveys.stable_totals(cfg, stable, samples)
     return tot.select("BGCcode", "Station", "Latitude", "Longitude", "SampleDateUTC",
                       F.col("Binomial").alias("TaxonName"), "Cells_L")
@@ -238,7 +238,7 @@ def stable_station_phyto_totals(spark: SparkSession, root: str) -> DataFrame:
 def stable_tow_zoo_totals(spark: SparkSession, root: str) -> DataFrame:
     """Tow zooplankton totals of stable taxa per event, group and binomial."""
     cfg, samples, obs, log = _survey_inputs(spark, root, "tow_zoo")
-    stable, _ = surveys.prepared_observations(cfg, obs, log)
+    stable, _ = surveys.sample_totals(cfg, obs, log)
     tot = surveys.stable_totals(cfg, stable, samples)
     return tot.select("Latitude", "Longitude", "SampleDateUTC", "TaxonGroup", F.col("Binomial").alias("Species"),
                       "ZAbund_m3")
@@ -247,8 +247,7 @@ def stable_tow_zoo_totals(spark: SparkSession, root: str) -> DataFrame:
 def not_counted_station_phyto(spark: SparkSession, root: str) -> DataFrame:
     """Station trips and tracked binomials that get the not-yet-counted sentinel."""
     cfg, samples, obs, log = _survey_inputs(spark, root, "station_phyto")
-    _, tracked = surveys.prepared_observations(cfg, obs, log)
-    totals = surveys.tracked_sample_totals(cfg, tracked, log)
+    _, totals = surveys.sample_totals(cfg, obs, log)
     firsts = surveys.tracked_start_dates(cfg, totals)
     cand = ab.not_counted_candidates(samples.select("BGCcode", "SampleDateLocal"), firsts, F.col("SampleDateLocal"))
     seen = totals.select(F.col("BGCcode").alias("_k"), F.col("Binomial").alias("_b"))

@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from planktide.operators import samples as sm
-from planktide.operators.sinks import publish
+from planktide.operators.sinks import derived_table, publish
 from planktide.plans import combined, flat, surveys
 from planktide.sources import tables as tb
 
 
+# Raw tables each shared intermediate is built from (their file listing versions it).
+ZOO_TOW_INPUTS = ("tow_samples", "tow_zoo_counts", "taxon_changelog")
+PHYTO_ALL_INPUTS = ("station_trips", "station_phyto_counts", "tow_samples", "tow_phyto_counts", "taxon_changelog",
+                    "zone_boxes", "daily_phyto_flat", "phyto_flat")
+ZOO_ALL_INPUTS = ("station_trips", "station_zoo_counts", "tow_samples", "tow_zoo_counts", "taxon_changelog",
+                  "zone_boxes", "zoo_flat")
+
+
+def _inputs(root: str, names: tuple[str, ...]) -> list[str]:
+    return [tb.table_path(root, n) for n in names]
+
+
 def phyto_station_frame(spark: SparkSession, root: str) -> DataFrame:
     return surveys.phyto_station(tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_phyto"),
                                  tb.read_changelog(spark, root, "station_phyto"), tb.read_zone_boxes(spark, root))
@@ -26,8 +38,10 @@ def zoo_station_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zoo_tow_frame(spark: SparkSession, root: str) -> DataFrame:
-    return surveys.zoo_tow(tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_zoo"),
-                           tb.read_changelog(spark, root, "tow_zoo"))
+    """Tow zooplankton abundance; several jobs read it, so it is built once per input version."""
+    return derived_table(spark, "zoo_tow", _inputs(root, ZOO_TOW_INPUTS), lambda: surveys.zoo_tow(
+        tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_zoo"),
+        tb.read_changelog(spark, root, "tow_zoo")))
 
 
 def phyto_daily_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +57,16 @@ def zoo_other_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phyto_all_frame(spark: SparkSession, root: str) -> DataFrame:
-    return combined.phyto_all(phyto_other_frame(spark, root), phyto_daily_frame(spark, root),
-                              phyto_tow_frame(spark, root), phyto_station_frame(spark, root))
+    """All phytoplankton sources stacked; built once per application and input version."""
+    return derived_table(spark, "phyto_all", _inputs(root, PHYTO_ALL_INPUTS), lambda: combined.phyto_all(
+        phyto_other_frame(spark, root), phyto_daily_frame(spark, root),
+        phyto_tow_frame(spark, root), phyto_station_frame(spark, root)))
 
 
 def zoo_all_frame(spark: SparkSession, root: str) -> DataFrame:
-    return combined.zoo_all(zoo_station_frame(spark, root), zoo_tow_frame(spark, root), zoo_other_frame(spark, root))
+    """All zooplankton sources stacked; built once per application and input version."""
+    return derived_table(spark, "zoo_all", _inputs(root, ZOO_ALL_INPUTS), lambda: combined.zoo_all(
+        zoo_station_frame(spark, root), zoo_tow_frame(spark, root), zoo_other_frame(spark, root)))
 
 
 def phyto_station_abundance(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,13 @@ cuts the lineage of long plans.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES_CONF = "planktide.tables.dir"
 
@@ -56,9 +62,52 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the session's checkpoint folder, when one is set.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used by iterative plans to keep their lineage short; without a checkpoint folder
-    the plan is returned as it is.
+    Used for intermediates that several later steps read (each step then reads the
+    written table instead of recomputing it) and by iterative plans to keep their
+    lineage short. The table survives the loss of the executors that computed it.
+    Each call writes a folder of its own under ``<checkpoint dir>/planktide-stages``.
+    Without a checkpoint folder on the session, the plan is returned as it is.
     """
-    return df.checkpoint(eager=True) if _checkpoint_dir(df.sparkSession) else df
+    ck = _checkpoint_dir(df.sparkSession)
+    if not ck:
+        return df
+    path = f"{ck.rstrip('/')}/planktide-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files under ``paths``: their names, sizes and modification times.
+
+    Computed by Spark over the file listing (file contents are not read), so a table
+    of many files costs one small aggregation.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "length", "modificationTime"))
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return hashlib.sha1(f"{row['n']}:{row['h']}:{sorted(paths)}".encode()).hexdigest()[:16]
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """An intermediate shared by several jobs, built once per application and input version.
+
+    The first call in a Spark application writes ``build()`` under the table root, in
+    a folder named by the application and the fingerprint of the input files; later
+    calls with unchanged inputs read that table instead of recomputing it. Changed
+    inputs give a new fingerprint and so a fresh build. Without a table root the
+    plan is built every time.
+    """
+    root = table_root(spark)
+    if root is None:
+        return build()
+    tag = hashlib.sha1(f"{spark.sparkContext.applicationId}:{input_fingerprint(spark, inputs)}".encode()).hexdigest()[:16]
+    path = f"{root}/_derived/{name}-{tag}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        df = build()
+        write_table(df, path)
+        return spark.read.parquet(path).select(*df.columns)

@@ -107,34 +107,45 @@ def _clock(cfg: SurveyConfig):
     return F.col("SampleDateLocal") if cfg.local_clock else clock.utc_wall("SampleDateUTC")
 
 
-def prepared_observations(cfg: SurveyConfig, obs: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Group-filtered observations of a survey split into (stable, tracked) rows.
-
-    Both carry a ``Binomial`` column; species-level filters are applied per branch.
+def sample_totals(cfg: SurveyConfig, obs: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-sample totals of a survey's observations, split into (stable, tracked).
+
+    The raw counts are read once: after the group filter every row is flagged as
+    tracked or stable (a broadcast join with the survey's changed names), the
+    species-level filter of its branch is applied, and the values are summed per
+    sample, taxon, flag and start-date lookup key. That one aggregation (partial
+    before the shuffle, so a sample or taxon holding a large share of the rows never
+    reaches a task whole) is written once and both branches read it:
+
+    * stable: one row per sample key and taxon (``value`` 0 when every count was null);
+    * tracked: the lookup key joined to the whole log for ``StartDate`` (each matching
+      log row counts) and summed per sample key, start date and taxon.
     """
     changed = tx.changed_names(log)
     base = _group_filter(cfg, obs).withColumn("Binomial", text.binomial("Genus", "Species"))
-    stable = tx.filter_species_level(tx.stable_observations(base, changed), cfg.stable_patterns)
-    tracked = tx.filter_species_level(tx.tracked_observations(base, changed), cfg.tracked_patterns)
+    flagged = tx.flag_tracked(base, changed, out="_tracked")
+    keep = F.when(F.col("_tracked"), tx.species_level(cfg.tracked_patterns)).otherwise(
+        tx.species_level(cfg.stable_patterns))
+    lookup = "Binomial" if cfg.start_date_by_binomial else "TaxonName"
+    per = (flagged.filter(keep)
+           .groupBy(cfg.key, *cfg.taxon_cols, "_tracked", F.when(F.col("_tracked"), F.col(lookup)).alias("_lookup"))
+           .agg(F.sum(cfg.value).alias(cfg.value)))
+    per = cut_lineage(per)
+    stable = per.filter(~F.col("_tracked")).select(
+        cfg.key, *cfg.taxon_cols, F.coalesce(F.col(cfg.value), F.lit(0.0)).alias(cfg.value))
+    dated = tx.attach_start_dates(per.filter(F.col("_tracked")), log, on="_lookup")
+    tracked = ab.total_by_sample(dated, (cfg.key, "StartDate") + cfg.taxon_cols, cfg.value)
     return stable, tracked
 
 
-def stable_totals(cfg: SurveyConfig, stable: DataFrame, samples: DataFrame) -> DataFrame:
-    """Stable branch: totals per sample and taxon, attached to samples, summed per event."""
-    per_sample = ab.total_by_sample(stable, (cfg.key,) + cfg.taxon_cols, cfg.value)
+def stable_totals(cfg: SurveyConfig, per_sample: DataFrame, samples: DataFrame) -> DataFrame:
+    """Stable branch: per-sample totals attached to samples (orphans kept), summed per event."""
     attached = ab.attach_samples(per_sample, samples, cfg.key)
     if cfg.drop_null_group_stable:
         attached = attached.filter(F.col("TaxonGroup").isNotNull())
     return ab.total_by_event(attached, cfg.event_keys + cfg.taxon_cols, cfg.value)
 
 
-def tracked_sample_totals(cfg: SurveyConfig, tracked: DataFrame, log: DataFrame) -> DataFrame:
-    """Tracked rows with their start dates, totalled per sample, start date and taxon."""
-    on = "Binomial" if cfg.start_date_by_binomial else "TaxonName"
-    dated = tx.attach_start_dates(tracked, log, on=on)
-    return ab.total_by_sample(dated, (cfg.key, "StartDate") + cfg.taxon_cols, cfg.value)
-
-
 def tracked_start_dates(cfg: SurveyConfig, totals: DataFrame) -> DataFrame:
     """One row per tracked taxon: start date (and group) of its lowest-sample-key total."""
     order = ("StartDate",) + (("TaxonGroup",) if cfg.group else ())
@@ -142,12 +153,7 @@ def tracked_start_dates(cfg: SurveyConfig, totals: DataFrame) -> DataFrame:
 
 
 def tracked_event_totals(cfg: SurveyConfig, totals: DataFrame, samples: DataFrame) -> DataFrame:
-    """Tracked branch: observed totals and not-counted sentinels, summed per event.
-
-    The tracked totals feed three steps (observed rows, first rows, the anti-join that
-    finds missing taxa), so they are checkpointed once to the shared folder.
-    """
-    totals = cut_lineage(totals)
+    """Tracked branch: observed totals and not-counted sentinels, summed per event."""
     firsts = tracked_start_dates(cfg, totals)
     rows = ab.backfill_not_counted(samples, totals, firsts, cfg.key, "Binomial", _clock(cfg),
                                    cfg.value, group=cfg.group)
@@ -160,9 +166,9 @@ def survey_abundance(cfg: SurveyConfig, samples: DataFrame, obs: DataFrame, log:
     ``samples`` are prepared samples (``station_samples`` / ``tow_samples``),
     ``obs`` conformed raw counts, ``log`` the survey's conformed change log.
     """
-    stable, tracked = prepared_observations(cfg, obs, log)
+    stable, tracked = sample_totals(cfg, obs, log)
     s_tot = stable_totals(cfg, stable, samples)
-    t_tot = tracked_event_totals(cfg, tracked_sample_totals(cfg, tracked, log), samples)
+    t_tot = tracked_event_totals(cfg, tracked, samples)
     both = s_tot.unionByName(t_tot)
     best = ab.resolve_duplicates(both, cfg.final_keys + cfg.taxon_cols, cfg.value)
     if cfg.per_litre:
