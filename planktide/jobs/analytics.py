@@ -190,3 +190,43 @@ def plankton_region_clusters(spark: SparkSession, root: str, k: int = 6, seed: i
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="region").fit(vec)
     return model.transform(vec).select("lat_cell", "lon_cell", F.col("region").cast("int"),
                                        F.size("taxa").alias("n_taxa"))
+
+
+def taxon_discovery_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per survey and UTC year: taxa counted for the first time, and distinct taxa counted so far.
+
+    One row per survey and year with a counted row. The curve flattens once a survey's
+    taxon list is complete; a late jump marks a change in how the survey identifies taxa.
+    """
+    c = combined.counted(abundance_long(spark, root)).filter(F.col("SampleDateUTC").isNotNull())
+    c = c.withColumn("year", F.year(_utc()))
+    years = c.select(*SURVEY, "year").distinct()
+    firsts = (c.filter(_real_taxon()).groupBy(*SURVEY, "taxon").agg(F.min("year").alias("year"))
+              .groupBy(*SURVEY, "year").agg(F.count(F.lit(1)).alias("n_new_taxa")))
+    j = _null_safe_join(years, firsts, [*SURVEY, "year"])
+    # One row per survey and year: the window holds a survey's years, never its rows.
+    w = Window.partitionBy(*SURVEY).orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    new = F.coalesce(F.col("n_new_taxa"), F.lit(0)).cast("long")
+    return j.select(*SURVEY, "year", new.alias("n_new_taxa"), F.sum(new).over(w).cast("long").alias("n_taxa_to_date"))
+
+
+def sentinel_share_per_event(spark: SparkSession, root: str) -> DataFrame:
+    """Per survey and sampling event: taxon rows, rows not yet counted, and their share.
+
+    Taken over the rows of the station and tow survey pipelines (every ProjectNumber
+    whose rows can carry sentinels); 'No taxa' markers are left out. A high share marks
+    an event sampled before most of its survey's taxon splits were counted.
+    """
+    L = abundance_long(spark, root).filter(_real_taxon())
+    g = L.groupBy(*SURVEY, *EVENT).agg(F.count(F.lit(1)).alias("n_rows"),
+                                        F.count(F.when(F.col("value") < 0, 1)).alias("n_not_counted"))
+    g = g.filter(F.col("n_not_counted") > 0)
+    return g.select(*SURVEY, *EVENT, "n_rows", "n_not_counted",
+                    (F.col("n_not_counted") / F.col("n_rows")).alias("share"))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where null matches null; the result keeps the left key columns."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])

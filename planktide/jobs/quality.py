@@ -56,8 +56,11 @@ def orphan_count_rows(spark: SparkSession, root: str) -> DataFrame:
     """Count rows per survey and key whose key names no sample at all (null keys included)."""
     def one(survey):
         known = _sample_keys(spark, root, survey).distinct()
-        orphans = _raw_keys(spark, root, survey).join(known, "sample_key", "left_anti")
-        return orphans.groupBy("sample_key").agg(F.count(F.lit(1)).alias("rows"))
+        # Rows are counted per key first (partially, before the shuffle), so a key
+        # holding a large share of the rows reaches the anti-join as one row.
+        # A null key equals no sample, so the anti-join keeps it.
+        per_key = _raw_keys(spark, root, survey).groupBy("sample_key").agg(F.count(F.lit(1)).alias("rows"))
+        return per_key.join(known, "sample_key", "left_anti")
     return _each_survey(one)
 
 
