@@ -106,8 +106,11 @@ def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Call
     tag = hashlib.sha1(f"{spark.sparkContext.applicationId}:{input_fingerprint(spark, inputs)}".encode()).hexdigest()[:16]
     path = f"{root}/_derived/{name}-{tag}"
     try:
+        # The marker is written only after the table, so a build cut short is never reused.
+        spark.read.parquet(f"{path}.done")
         return spark.read.parquet(path)
     except AnalysisException:
         df = build()
         write_table(df, path)
+        write_table(spark.createDataFrame([(tag,)], "tag string"), f"{path}.done")
         return spark.read.parquet(path).select(*df.columns)

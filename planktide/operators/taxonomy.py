@@ -92,10 +92,11 @@ def species_filter_reason(patterns: Iterable[str]):
 def attach_start_dates(obs: DataFrame, log: DataFrame, on: str = "TaxonName") -> DataFrame:
     """Add ``StartDate`` looked up by ``on`` in the whole log; each matching log row counts.
 
-    The log is a small, fixed-size table, so it is broadcast.
+    No broadcast is forced: Spark broadcasts the log when its scan statistics put it
+    under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
     dates = log.select(F.col("TaxonName").alias("_lk"), "StartDate")
-    j = obs.join(F.broadcast(dates), obs[on] == dates["_lk"], "left")
+    j = obs.join(dates, obs[on] == dates["_lk"], "left")
     return j.drop("_lk")
 
 

@@ -32,3 +32,22 @@ def test_pair_with_all_bucketed_equals_broadcast(spark):
     large = ab.pair_with_all(rows, values, max_broadcast=0, buckets=5)
     assert small.count() == 41 * 13
     assert sqlcheck.spark_bag(small) == sqlcheck.spark_bag(large.select(*small.columns))
+
+
+def test_derived_table_is_built_once_per_input_version(spark, table_dir, tmp_path):
+    from planktide.operators.sinks import derived_table
+
+    src = str(tmp_path / "input.parquet")
+    spark.createDataFrame([(1,), (2,)], "v int").write.parquet(src)
+    builds = []
+
+    def build():
+        builds.append(1)
+        return spark.read.parquet(src).selectExpr("sum(v) AS total")
+
+    assert derived_table(spark, "total", [src], build).first().total == 3
+    assert derived_table(spark, "total", [src], build).first().total == 3
+    assert len(builds) == 1
+    spark.createDataFrame([(10,)], "v int").write.mode("append").parquet(src)
+    assert derived_table(spark, "total", [src], build).first().total == 13
+    assert len(builds) == 2
