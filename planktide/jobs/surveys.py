@@ -11,6 +11,11 @@ from planktide.sources import tables as tb
 
 
 # Raw tables each shared intermediate is built from (their file listing versions it).
+# The survey tables are read by their own jobs, the combined tables and the analyses,
+# so each is built once per Spark application and input version (see ``derived_table``).
+PHYTO_STATION_INPUTS = ("station_trips", "station_phyto_counts", "taxon_changelog", "zone_boxes")
+PHYTO_TOW_INPUTS = ("tow_samples", "tow_phyto_counts", "taxon_changelog")
+ZOO_STATION_INPUTS = ("station_trips", "station_zoo_counts", "taxon_changelog", "zone_boxes")
 ZOO_TOW_INPUTS = ("tow_samples", "tow_zoo_counts", "taxon_changelog")
 PHYTO_ALL_INPUTS = ("station_trips", "station_phyto_counts", "tow_samples", "tow_phyto_counts", "taxon_changelog",
                     "zone_boxes", "daily_phyto_flat", "phyto_flat")
@@ -23,22 +28,28 @@ def _inputs(root: str, names: tuple[str, ...]) -> list[str]:
 
 
 def phyto_station_frame(spark: SparkSession, root: str) -> DataFrame:
-    return surveys.phyto_station(tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_phyto"),
-                                 tb.read_changelog(spark, root, "station_phyto"), tb.read_zone_boxes(spark, root))
+    """Station phytoplankton abundance, built once per application and input version."""
+    return derived_table(spark, "phyto_station", _inputs(root, PHYTO_STATION_INPUTS), lambda: surveys.phyto_station(
+        tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_phyto"),
+        tb.read_changelog(spark, root, "station_phyto"), tb.read_zone_boxes(spark, root)))
 
 
 def phyto_tow_frame(spark: SparkSession, root: str) -> DataFrame:
-    return surveys.phyto_tow(tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_phyto"),
-                             tb.read_changelog(spark, root, "tow_phyto"))
+    """Tow phytoplankton abundance, built once per application and input version."""
+    return derived_table(spark, "phyto_tow", _inputs(root, PHYTO_TOW_INPUTS), lambda: surveys.phyto_tow(
+        tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_phyto"),
+        tb.read_changelog(spark, root, "tow_phyto")))
 
 
 def zoo_station_frame(spark: SparkSession, root: str) -> DataFrame:
-    return surveys.zoo_station(tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_zoo"),
-                               tb.read_changelog(spark, root, "station_zoo"), tb.read_zone_boxes(spark, root))
+    """Station zooplankton abundance, built once per application and input version."""
+    return derived_table(spark, "zoo_station", _inputs(root, ZOO_STATION_INPUTS), lambda: surveys.zoo_station(
+        tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_zoo"),
+        tb.read_changelog(spark, root, "station_zoo"), tb.read_zone_boxes(spark, root)))
 
 
 def zoo_tow_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Tow zooplankton abundance; several jobs read it, so it is built once per input version."""
+    """Tow zooplankton abundance, built once per application and input version."""
     return derived_table(spark, "zoo_tow", _inputs(root, ZOO_TOW_INPUTS), lambda: surveys.zoo_tow(
         tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_zoo"),
         tb.read_changelog(spark, root, "tow_zoo")))
