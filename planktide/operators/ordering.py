@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from planktide.operators.sinks import cut_lineage
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits.
 _PARTITION_SHIFT = 33
 
@@ -26,15 +28,14 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], car
 
     Rows are ordered within ``group`` by ``order`` (ascending, nulls first); the order
     should be total (end it with a unique column) for a deterministic result. The
-    first row of a group gets nulls. The sorted, numbered rows are checkpointed to the
-    session's checkpoint folder so both sides of the self-join see the same numbering,
+    first row of a group gets nulls. The sorted, numbered rows are written once to the
+    session's checkpoint folder, so both sides of the self-join read the same numbering,
     also after an executor loss.
     """
-    spark = df.sparkSession
     sorted_ = df.orderBy(*group, *order)
     numbered = (sorted_.withColumn("_rid", F.monotonically_increasing_id())
                 .withColumn("_part", F.spark_partition_id()))
-    numbered = numbered.checkpoint(eager=True) if _has_checkpoint_dir(spark) else numbered
+    numbered = cut_lineage(numbered)
     local_index = F.col("_rid") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT)
     tails = numbered.groupBy("_part").agg(F.max("_rid").alias("_tail"))
     # One row per non-empty partition: a window without partitioning is fine here.
@@ -52,9 +53,3 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], car
                    *[F.when(same, F.col(f"_pc_{i}")).alias(f"{prefix}{c}") for i, c in enumerate(carry)])
     return out
 
-
-def _has_checkpoint_dir(spark) -> bool:
-    try:
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
