@@ -104,13 +104,17 @@ def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Call
     if root is None:
         return build()
     tag = hashlib.sha1(f"{spark.sparkContext.applicationId}:{input_fingerprint(spark, inputs)}".encode()).hexdigest()[:16]
-    path = f"{root}/_derived/{name}-{tag}"
+    base = f"{root}/_derived/{name}-{tag}"
     try:
-        # The marker is written only after the table, so a build cut short is never reused.
-        spark.read.parquet(f"{path}.done")
-        return spark.read.parquet(path)
+        # The marker names a finished build; it is written only after that build's table,
+        # so a build cut short is never read, and concurrent builds never share a folder.
+        done = spark.read.parquet(f"{base}.done").first()
+        if done is not None:
+            return spark.read.parquet(done["path"])
     except AnalysisException:
-        df = build()
-        write_table(df, path)
-        write_table(spark.createDataFrame([(tag,)], "tag string"), f"{path}.done")
-        return spark.read.parquet(path).select(*df.columns)
+        pass
+    df = build()
+    path = f"{base}/{uuid.uuid4().hex}"
+    write_table(df, path)
+    write_table(spark.createDataFrame([(path,)], "path string"), f"{base}.done")
+    return spark.read.parquet(path).select(*df.columns)
