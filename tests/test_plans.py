@@ -8,6 +8,7 @@ import pytest
 from planktide.plans import surveys
 from planktide.operators import samples as sm
 from planktide.sources import tables as tb
+from tests import sqlcheck
 from tests.conftest import data_root
 
 
@@ -33,3 +34,20 @@ def test_survey_plan_has_no_python_and_no_cartesian_product(spark, table_dir, su
         assert banned not in text, banned
     # Filters on the raw tables reach the Parquet scans.
     assert "PushedFilters: [IsNotNull(survey), EqualTo(survey," in text
+
+
+def test_results_do_not_depend_on_partitioning(spark, table_dir):
+    root = data_root("odd")
+    cfg = surveys.CONFIGS["tow_zoo"]
+
+    def run(partitions, split):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        obs = tb.read_counts(spark, root, "tow_zoo").repartition(split)
+        samples = sm.tow_samples(tb.read_tow_samples(spark, root).repartition(split), cfg.flag)
+        df = surveys.survey_abundance(cfg, samples, obs, tb.read_changelog(spark, root, "tow_zoo"))
+        return sqlcheck.spark_bag(df)
+
+    try:
+        assert run(1, 1) == run(13, 7)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
