@@ -4,8 +4,8 @@ The backfill replaces a per-taxon loop over all samples with one plan: observed
 tracked totals are inner-joined to samples on the sample key, and sentinel rows come
 from an equi-join of samples to the tracked taxa on the clock's calendar year (the
 taxa side is exploded over the years before each start date, so its size is set by
-the change log and the calendar, never by the data), followed by an anti-join that
-removes samples where the taxon was observed.
+the tracked taxa and the calendar, never by the number of samples), dropping pairs
+whose taxon was observed in the sample.
 """
 
 from __future__ import annotations
@@ -118,10 +118,14 @@ def backfill_not_counted(samples: DataFrame, tracked: DataFrame, firsts: DataFra
     """
     tcols = [taxon] + ([group] if group else [])
     observed = null_safe_key_join(samples, tracked.select(key, "StartDate", *tcols, value), key, "inner")
-    cand = not_counted_candidates(samples, firsts.select(taxon, "StartDate", *([group] if group else [])),
+    # Each sample carries the set of tracked taxa observed in it (at most the tracked taxa
+    # of the survey), so the candidate pairs, the largest intermediate here, are filtered
+    # where they are made instead of being shuffled for an anti-join.
+    seen = tracked.groupBy(key).agg(F.collect_set(taxon).alias("_seen"))
+    with_seen = null_safe_key_join(samples, seen, key, "left")
+    cand = not_counted_candidates(with_seen, firsts.select(taxon, "StartDate", *([group] if group else [])),
                                   clock_wall)
-    seen = tracked.select(F.col(key).alias("_sk"), F.col(taxon).alias("_st"))
-    missing = cand.join(seen, cand[key].eqNullSafe(seen["_sk"]) & (cand[taxon] == seen["_st"]), "left_anti")
+    missing = cand.filter(~F.coalesce(F.array_contains("_seen", F.col(taxon)), F.lit(False))).drop("_seen")
     sentinels = missing.withColumn(value, F.lit(NOT_COUNTED))
     return observed.unionByName(sentinels)
 
