@@ -134,18 +134,24 @@ def taxon_cooccurrence_counts(spark: SparkSession, root: str, min_events: int =
 
 
 def zoo_tow_presence_absence(spark: SparkSession, root: str) -> DataFrame:
-    """For every tow event and every taxon the tow survey records: present, absent or not counted."""
+    """For every tow event and every taxon the tow survey records: present, absent or not counted.
+
+    The grid of events by taxa is the result itself, so it is never shuffled: each event
+    first gets a map of the states observed there (at most one entry per taxon), and
+    the grid is expanded from the events in place and read against that map.
+    """
     z = sj.zoo_tow_frame(spark, root)
     real = F.col("Species").isNotNull() & (F.col("Species") != NO_TAXA)
     has_event = F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull() & F.col("SampleDateUTC").isNotNull()
-    events = z.filter(has_event).select(*EVENT).distinct()
+    code = F.when(F.col("ZAbund_m3") > 0, 2).when(F.col("ZAbund_m3") < 0, 1).otherwise(0)
+    states = (z.filter(has_event & real).groupBy(*EVENT, "Species").agg(F.max(code).alias("_s"))
+              .groupBy(*EVENT).agg(F.map_from_entries(F.collect_list(F.struct("Species", "_s"))).alias("_states")))
+    events = z.filter(has_event).select(*EVENT).distinct().join(states, list(EVENT), "left")
     taxa = z.filter(real).select("Species").distinct()
     grid = ab.pair_with_all(events, taxa)
-    states = (z.filter(has_event & real).groupBy(*EVENT, "Species")
-              .agg(F.max(F.when(F.col("ZAbund_m3") > 0, 2).when(F.col("ZAbund_m3") < 0, 1).otherwise(0)).alias("_s")))
-    j = grid.join(states, [*EVENT, "Species"], "left")
-    state = F.when(F.col("_s") == 2, "present").when(F.col("_s") == 1, "not_counted").otherwise("absent")
-    return j.select(*EVENT, "Species", state.alias("state"))
+    s_ = F.coalesce(F.element_at("_states", F.col("Species")), F.lit(0))
+    state = F.when(s_ == 2, "present").when(s_ == 1, "not_counted").otherwise("absent")
+    return grid.select(*EVENT, "Species", state.alias("state"))
 
 
 def survey_taxon_overlap(spark: SparkSession, root: str) -> DataFrame:
