@@ -252,9 +252,8 @@ def not_counted_station_phyto(spark: SparkSession, root: str) -> DataFrame:
     cfg, samples, obs, log = _survey_inputs(spark, root, "station_phyto")
     _, totals = surveys.sample_totals(cfg, obs, log)
     firsts = surveys.tracked_start_dates(cfg, totals)
-    cand = ab.not_counted_candidates(samples.select("BGCcode", "SampleDateLocal"), firsts, F.col("SampleDateLocal"))
-    seen = totals.select(F.col("BGCcode").alias("_k"), F.col("Binomial").alias("_b"))
-    missing = cand.join(seen, cand["BGCcode"].eqNullSafe(seen["_k"]) & (cand["Binomial"] == seen["_b"]), "left_anti")
+    missing = ab.not_counted_pairs(samples.select("BGCcode", "SampleDateLocal"), totals, firsts, "BGCcode",
+                                   "Binomial", F.col("SampleDateLocal"))
     return missing.select("BGCcode", F.col("Binomial").alias("TaxonName"), "StartDate", "SampleDateLocal").distinct()
 
 

@@ -118,18 +118,27 @@ def backfill_not_counted(samples: DataFrame, tracked: DataFrame, firsts: DataFra
     """
     tcols = [taxon] + ([group] if group else [])
     observed = null_safe_key_join(samples, tracked.select(key, "StartDate", *tcols, value), key, "inner")
-    # Each sample carries the set of tracked taxa observed in it (at most the tracked taxa
-    # of the survey), so the candidate pairs, the largest intermediate here, are filtered
-    # where they are made instead of being shuffled for an anti-join.
-    seen = tracked.groupBy(key).agg(F.collect_set(taxon).alias("_seen"))
-    with_seen = null_safe_key_join(samples, seen, key, "left")
-    cand = not_counted_candidates(with_seen, firsts.select(taxon, "StartDate", *([group] if group else [])),
-                                  clock_wall)
-    missing = cand.filter(~F.coalesce(F.array_contains("_seen", F.col(taxon)), F.lit(False))).drop("_seen")
+    missing = not_counted_pairs(samples, tracked, firsts.select(taxon, "StartDate", *([group] if group else [])),
+                                key, taxon, clock_wall)
     sentinels = missing.withColumn(value, F.lit(NOT_COUNTED))
     return observed.unionByName(sentinels)
 
 
+def not_counted_pairs(samples: DataFrame, tracked: DataFrame, firsts: DataFrame, key: str, taxon: str,
+                      clock_wall: Column) -> DataFrame:
+    """Samples and taxa that get the not-counted sentinel: clock before the start date, taxon not observed.
+
+    Each sample carries the set of tracked taxa observed in it (at most the tracked taxa
+    of the survey), so the candidate pairs, the largest intermediate here, are filtered
+    where they are made instead of being shuffled for an anti-join. The result has the
+    sample columns and the columns of ``firsts``.
+    """
+    seen = tracked.groupBy(key).agg(F.collect_set(taxon).alias("_seen"))
+    with_seen = null_safe_key_join(samples, seen, key, "left")
+    cand = not_counted_candidates(with_seen, firsts, clock_wall)
+    return cand.filter(~F.coalesce(F.array_contains("_seen", F.col(taxon)), F.lit(False))).drop("_seen")
+
+
 def empty_sample_rows(samples: DataFrame, obs: DataFrame, key: str, null_column: str,
                       value: str | None = None) -> DataFrame:
     """Rows of the left join of samples to raw observations where ``null_column`` is null.
