@@ -190,16 +190,16 @@ def pair_with_all(rows: DataFrame, values: DataFrame, max_broadcast: int = MAX_B
 
     For grids that are the result itself (each sample against each taxon a survey
     records). When ``values`` holds at most ``max_broadcast`` rows (counted first), they
-    are gathered into one list by Spark and broadcast, and each task expands its own
-    rows; the big side is never shuffled. Otherwise the values are spread over
+    are gathered into one list by a scalar subquery that every task reads, and each
+    task expands its own rows; the big side is never shuffled. Otherwise the values are spread over
     ``buckets`` buckets and each row is sent once to every bucket, so the grid is
     built by an ordinary equi-join.
     """
     col = values.columns[0]
     n = values.count()
     if n <= max_broadcast:
-        listed = values.agg(F.collect_list(col).alias("_vals"))
-        return rows.join(F.broadcast(listed), how="inner").select(*rows.columns, F.explode("_vals").alias(col))
+        listed = values.agg(F.collect_list(col)).scalar()
+        return rows.select(*rows.columns, F.explode(listed).alias(col))
     spread = values.withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
     sent = rows.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return sent.join(spread, "_b").drop("_b")
