@@ -27,7 +27,7 @@ from planktide.llm.words import BYTE_VALUE, TextBlock, prefix_hash, range_hash,
 LENGTH = 100
 GRAM = 32
 RUNS_PER_TASK = 400_000
-RUNS_PER_FLUSH = 2_000_000
+RUNS_PER_FLUSH = 500_000
 RUN = np.dtype([("least", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "u1")])
 FOUND = "doc_id long, start long, windows long, least long"
 
@@ -176,11 +176,35 @@ def maximal_repeats(data: np.ndarray, order: np.ndarray, common: np.ndarray, len
                 stack.append((depth, left))
 
 
+def sharing_windows(texts: pa.Array, length: int = LENGTH) -> np.ndarray:
+    """Which texts hold a window of ``length`` bytes that occurs more than once among all texts, by its hash.
+
+    Most runs only share the smallest hash by chance; they need no suffix array.
+    """
+    hashes, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for block in text_blocks(texts):
+        prefix = prefix_hash(BYTE_VALUE[block.data])
+        windows = np.maximum(block.end - block.start - length + 1, 0)
+        at = np.arange(windows.sum()) + np.repeat(block.start - np.cumsum(windows) + windows, windows)
+        hashes.append(range_hash(prefix, at, at + length))
+        owner.append(block.first + np.repeat(np.arange(len(windows)), windows))
+    found, texts_of = np.concatenate(hashes), np.concatenate(owner)
+    order = np.argsort(found)
+    same = found[order][1:] == found[order][:-1]
+    shared = np.zeros(len(texts), bool)
+    shared[texts_of[order[1:][same]]] = shared[texts_of[order[:-1][same]]] = True
+    return shared
+
+
 def compare_runs(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Removed ranges found by comparing the texts of runs (task, doc_id, start, text) within each task."""
     def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        table = table.filter(pa.array(sharing_windows(table["text"].combine_chunks(), length)))
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         texts = table["text"].to_pylist()
+        if not texts:
+            return pa.table({"doc_id": [], "start": [], "windows": [], "least": []}, kind)
         ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
         data, order, common = suffix_array(texts)
         owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
@@ -196,6 +220,7 @@ def compare_runs(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
         sizes = np.repeat([f[2] for f in found], [len(f[0]) for f in found]).astype(np.int64)
         return pa.table({"doc_id": doc, "start": start, "windows": sizes - length + 1, "least": pa.nulls(len(doc), pa.int64())})
 
+    kind = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "windows", "least")])
     return contexts.groupBy("task").applyInArrow(compare, FOUND)
 
 
