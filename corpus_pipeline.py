@@ -14,7 +14,7 @@ from planktide.llm.mixing import mix_sources
 from planktide.llm.near_duplicates import near_duplicates
 from planktide.llm.packing import packed_documents
 from planktide.llm.personal_data import find_personal_data, masked
-from planktide.llm.staging import staged
+from planktide.llm.staging import small_side, staged
 from planktide.llm.tokens import tokenizer_file
 
 #: Below this probability of their best language, texts count as being in none of the known ones.
@@ -29,8 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of near duplicates."""
-    extra = near_duplicates(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    extra = staged(near_duplicates(docs).filter("doc_id <> class_id").select("doc_id"))
+    return docs.join(small_side(extra), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

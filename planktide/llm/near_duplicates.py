@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planktide.llm.components import connected_components
-from planktide.llm.staging import staged
+from planktide.llm.staging import small_side, staged
 from planktide.llm.words import BASE, mix, split_words, text_blocks
 
 SHINGLE_WORDS = 5
@@ -167,7 +167,7 @@ def _with_sets(docs: DataFrame, held: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in kept), pa.array(sets, pa.binary())], [*kept, "shingles"])
 
     kept = ["set_key", "copies", "root", "blocks"]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(held, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(small_side(held), "doc_id")
     sets = texts.select(*kept, "text").mapInArrow(read, "set_key long, copies long, root long, blocks long, shingles binary")
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
     sets = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

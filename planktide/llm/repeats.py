@@ -26,8 +26,10 @@ from planktide.llm.words import BYTE_VALUE, TextBlock, prefix_hash, range_hash,
 
 LENGTH = 100
 GRAM = 32
-RUNS_PER_TASK = 400_000
-RUNS_PER_FLUSH = 500_000
+RUNS_PER_TASK = 200_000
+RUNS_PER_FLUSH = 200_000
+#: Every byte takes part in a dozen arrays of 64-bit numbers, so texts are read in small blocks.
+BLOCK_BYTES = 1 << 17
 RUN = np.dtype([("least", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "u1")])
 FOUND = "doc_id long, start long, windows long, least long"
 
@@ -89,7 +91,7 @@ def sort_runs(docs: DataFrame, tasks: int) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             ids = batch["doc_id"].fill_null(2**63 - 1).to_numpy()
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(batch["text"], BLOCK_BYTES):
                 held.append(window_runs(block, ids[block.first:]))
                 size += len(held[-1])
                 if size >= RUNS_PER_FLUSH:
@@ -182,7 +184,7 @@ def sharing_windows(texts: pa.Array, length: int = LENGTH) -> np.ndarray:
     Most runs only share the smallest hash by chance; they need no suffix array.
     """
     hashes, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, BLOCK_BYTES):
         prefix = prefix_hash(BYTE_VALUE[block.data])
         windows = np.maximum(block.end - block.start - length + 1, 0)
         at = np.arange(windows.sum()) + np.repeat(block.start - np.cumsum(windows) + windows, windows)

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers that may be sent to every executor: under 100 MB.
+MOST_BROADCAST_ROWS = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +35,12 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/llm-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """``df`` for a join with far wider rows: sent to every executor if counted small enough.
+
+    Beyond ``most`` rows it is left as it is, and the join shuffles both sides. ``df`` should be a
+    written table, as it is counted first, and hold only a few numbers a row.
+    """
+    return F.broadcast(df) if df.count() <= most else df

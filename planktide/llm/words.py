@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 BYTE_VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -65,7 +65,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of the hash base and of its inverse modulo 2**64."""
-    up, down = _powers(max(1 << 21, 1 << int(n + 1).bit_length()))
+    up, down = _powers(max(1 << 19, 1 << int(n + 1).bit_length()))
     return up[:n + 1], down[:n + 1]
 
 
