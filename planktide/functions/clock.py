@@ -19,6 +19,18 @@ def _epoch_ntz() -> Column:
     return F.lit(_EPOCH).cast("timestamp_ntz")
 
 
+def wall_micros(wall: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, both read on the same clock.
+
+    Built from the date and time parts: ``timestamp_diff`` would read both in the session's
+    zone and be an hour off across its clock changes.
+    """
+    w = col_of(wall)
+    seconds = F.hour(w) * 3600 + F.minute(w) * 60
+    day = F.datediff(w.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return (day * 86_400 + seconds) * 1_000_000 + (F.extract(F.lit("SECOND"), w) * 1_000_000).cast("long")
+
+
 def utc_wall(instant: Column | str) -> Column:
     """UTC wall-clock time (timestamp_ntz) of an instant."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(instant)), _epoch_ntz())
@@ -26,7 +38,7 @@ def utc_wall(instant: Column | str) -> Column:
 
 def instant_from_utc_wall(wall: Column | str) -> Column:
     """Instant (timestamp) whose UTC wall-clock time is ``wall``."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), col_of(wall)))
+    return F.timestamp_micros(wall_micros(wall))
 
 
 def day_start(wall: Column | str) -> Column:
@@ -36,7 +48,7 @@ def day_start(wall: Column | str) -> Column:
 
 def floor_minute(wall: Column | str) -> Column:
     """Wall-clock time truncated to the whole minute, as timestamp_ntz."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), col_of(wall))
+    micros = wall_micros(wall)
     return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(60_000_000)), _epoch_ntz())
 
 

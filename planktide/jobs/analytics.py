@@ -18,7 +18,7 @@ from planktide.operators import abundance as ab
 from planktide.operators.sinks import cut_lineage
 from planktide.plans import combined
 from planktide.plans.cooccurrence import cooccurrence_counts
-from planktide.plans.surveys import EVENT, NO_TAXA
+from planktide.plans.surveys import EVENT, NO_TAXA, STATION_PROJECT, TOW_PROJECT
 
 SURVEY = ("kingdom", "ProjectNumber")
 
@@ -120,7 +120,7 @@ def shannon_diversity_per_event(spark: SparkSession, root: str) -> DataFrame:
     g = per_taxon.groupBy(*SURVEY, *EVENT).agg(
         F.count(F.lit(1)).alias("richness"), F.sum("v").alias("total"), F.collect_list("v").alias("_vs"))
     total = F.col("total")
-    shannon = -F.aggregate("_vs", F.lit(0.0), lambda acc, v: acc + (v / total) * F.log(v / total))
+    shannon = F.aggregate("_vs", F.lit(0.0), lambda acc, v: acc - (v / total) * F.log(v / total))
     return g.select(*SURVEY, *EVENT, "richness", shannon.alias("shannon"), "total")
 
 
@@ -191,7 +191,9 @@ def plankton_region_clusters(spark: SparkSession, root: str, k: int = 6, seed: i
              .groupBy("lat_cell", "lon_cell").agg(F.collect_list("t").alias("taxa")))
     # The fits pass over the cells several times; keep the survey pipelines out of each pass.
     cells = cut_lineage(cells)
-    vec = CountVectorizer(inputCol="taxa", outputCol="counts", binary=True).fit(cells).transform(cells)
+    # The vectoriser keeps a limited number of terms unless told how many there are.
+    terms = cells.select(F.explode("taxa")).distinct().count()
+    vec = CountVectorizer(inputCol="taxa", outputCol="counts", binary=True, vocabSize=max(1, terms)).fit(cells).transform(cells)
     vec = Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="region").fit(vec)
     return model.transform(vec).select("lat_cell", "lon_cell", F.col("region").cast("int"),
@@ -219,14 +221,13 @@ def taxon_discovery_curve(spark: SparkSession, root: str) -> DataFrame:
 def sentinel_share_per_event(spark: SparkSession, root: str) -> DataFrame:
     """Per survey and sampling event: taxon rows, rows not yet counted, and their share.
 
-    Taken over the rows of the station and tow survey pipelines (every ProjectNumber
-    whose rows can carry sentinels); 'No taxa' markers are left out. A high share marks
-    an event sampled before most of its survey's taxon splits were counted.
+    Covers every event of the station and tow surveys, whose rows can carry sentinels;
+    'No taxa' markers are left out. A high share marks an event sampled before most of its
+    survey's taxon splits were counted, and 0 one where all of them were.
     """
-    L = abundance_long(spark, root).filter(_real_taxon())
+    L = abundance_long(spark, root).filter(_real_taxon() & F.col("ProjectNumber").isin(STATION_PROJECT, TOW_PROJECT))
     g = L.groupBy(*SURVEY, *EVENT).agg(F.count(F.lit(1)).alias("n_rows"),
                                         F.count(F.when(F.col("value") < 0, 1)).alias("n_not_counted"))
-    g = g.filter(F.col("n_not_counted") > 0)
     return g.select(*SURVEY, *EVENT, "n_rows", "n_not_counted",
                     (F.col("n_not_counted") / F.col("n_rows")).alias("share"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planktide.functions import clock, geo
@@ -27,10 +27,10 @@ def assign_time_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def points_without_zone_box(spark: SparkSession, root: str) -> DataFrame:
-    """Positions no zone box covers, per source and whole-degree cell, with their nautical zone."""
+    """Positions no zone box covers, per source, whole-degree cell and nautical zone."""
     z = assign_time_zone(spark, root).filter(~F.col("in_box"))
-    return (z.groupBy("source", geo.grid_cell("latitude").alias("lat_cell"), geo.grid_cell("longitude").alias("lon_cell"))
-            .agg(F.count_distinct("sample_key").alias("n_points"), F.min("tz").alias("tz")))
+    return (z.groupBy("source", geo.grid_cell("latitude").alias("lat_cell"), geo.grid_cell("longitude").alias("lon_cell"), "tz")
+            .agg(F.count_distinct("sample_key").alias("n_points")).select("source", "lat_cell", "lon_cell", "n_points", "tz"))
 
 
 def local_to_utc_conversion(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def station_revisit_intervals(spark: SparkSession, root: str) -> DataFrame:
     t = (tb.read_table(spark, root, "station_trips").filter(F.col("sampledatelocal").isNotNull())
          .select("stationcode", "trip_code", "sampledatelocal").distinct())
     p = with_previous(t, ["stationcode"], ["sampledatelocal", "trip_code"], ["trip_code", "sampledatelocal"])
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_sampledatelocal"), F.col("sampledatelocal")) / 86_400_000_000
+    gap = (clock.wall_micros("sampledatelocal") - clock.wall_micros("prev_sampledatelocal")) / 86_400_000_000
     return p.select("stationcode", "trip_code", "sampledatelocal", F.col("prev_trip_code").alias("prev_trip"),
                     gap.cast("double").alias("gap_days"))
 
@@ -106,7 +106,9 @@ def tow_segment_distances(spark: SparkSession, root: str) -> DataFrame:
     t = (tb.read_table(spark, root, "tow_samples")
          .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("sampledateutc").isNotNull())
          .select("sample", "trip_code", "latitude", "longitude", "sampledateutc"))
-    p = with_previous(t, ["trip_code"], ["sampledateutc", "sample"], ["sample", "latitude", "longitude", "sampledateutc"])
+    # A tow takes a few dozen samples however many tows there are, so a window per trip stays small.
+    trip = Window.partitionBy("trip_code").orderBy("sampledateutc", "sample")
+    p = t.select("*", *[F.lag(c).over(trip).alias(f"prev_{c}") for c in ("sample", "latitude", "longitude", "sampledateutc")])
     km = geo.haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     minutes = (F.unix_micros("sampledateutc") - F.unix_micros("prev_sampledateutc")) / 60_000_000
     return p.select("sample", "trip_code", F.col("prev_sample"), km.alias("km"), minutes.cast("double").alias("minutes"))

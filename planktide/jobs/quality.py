@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planktide.functions import text
+from planktide.functions import clock, text
+from planktide.functions.text import clean_text
 from planktide.operators import abundance as ab
 from planktide.operators import samples as sm
 from planktide.operators import taxonomy as tx
@@ -273,3 +276,38 @@ def taxon_parent_chain(spark: SparkSession, root: str) -> DataFrame:
     parents = log.groupBy("survey", "TaxonName").agg(F.min("ParentName").alias("ParentName"))
     return tx.follow_parents(parents).select(
         "survey", F.col("TaxonName").alias("taxon_name"), "root_name", "depth", "cyclic")
+
+
+def taxon_first_record_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from each tracked taxon's start date to its first counted record, per survey.
+
+    A large or negative lag points to a wrong start date in the change log. Counts are reduced to
+    the sample keys of each taxon before the samples' times are attached.
+    """
+    starts = changed_taxa(spark, root).groupBy("survey", F.col("TaxonName").alias("taxon_name")).agg(F.min("StartDate").alias("start_date"))
+    station = tb.read_table(spark, root, "station_trips").select(F.col("trip_code").alias("key"), F.col("sampledatelocal").cast("date").alias("day"))
+    tow = tb.read_table(spark, root, "tow_samples").select(F.col("sample").alias("key"), clock.utc_wall("sampledateutc").cast("date").alias("day"))
+    firsts = []
+    for survey, (table, key, value) in tb.COUNT_TABLES.items():
+        days = (station if key == "trip_code" else tow).groupBy("key").agg(F.min("day").alias("day"))
+        counted = tb.read_table(spark, root, table).filter(F.col(value) > 0).select(F.col(key).alias("key"), clean_text("taxon_name").alias("taxon_name"))
+        counted = counted.join(starts.filter(F.col("survey") == survey).select("taxon_name"), "taxon_name", "left_semi").distinct()
+        firsts.append(counted.join(days, "key").groupBy(F.lit(survey).alias("survey"), "taxon_name").agg(F.min("day").alias("first_date")))
+    found = reduce(DataFrame.unionByName, firsts)
+    return starts.join(found, ["survey", "taxon_name"], "left").select(
+        "survey", "taxon_name", "start_date", "first_date", F.datediff("first_date", "start_date").alias("lag_days"))
+
+
+def current_station_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Station trips after all delivered updates, written as a table the survey jobs can read instead.
+
+    The latest update of a trip replaces all of its rows, or removes them if it withdraws the trip.
+    The result depends on neither the updates' order nor how often they are applied.
+    """
+    trips = tb.read_table(spark, root, "station_trips")
+    updates = tb.read_table(spark, root, "station_trip_updates")
+    latest = updates.groupBy("trip_code").agg(F.max_by(F.struct("withdrawn", *[c for c in trips.columns if c != "trip_code"]),
+                                                      F.struct("delivered_utc", "update_id")).alias("u"))
+    kept = trips.join(latest.select("trip_code"), "trip_code", "left_anti").select(*trips.columns)
+    changed = latest.filter(~F.col("u.withdrawn")).select("trip_code", "u.*").select(*trips.columns)
+    return publish(spark, kept.unionByName(changed), "current_station_trips")

@@ -1,4 +1,4 @@
--- Per survey and sampling event with a not-yet-counted row: taxon rows, such rows, and their share.
+-- Per survey and sampling event of the station and tow surveys: taxon rows, those not yet counted, and their share.
 -- uses: phyto_all_surveys, zoo_all_surveys
 WITH long AS (
     SELECT 'phyto' AS kingdom, ProjectNumber, Latitude, Longitude, SampleDateUTC, TaxonName AS taxon, Cells_L AS value
@@ -11,6 +11,5 @@ SELECT kingdom, ProjectNumber, Latitude, Longitude, SampleDateUTC, count(*) AS n
        count(*) FILTER (WHERE value < 0) AS n_not_counted,
        count(*) FILTER (WHERE value < 0) / count(*) AS share
 FROM long
-WHERE taxon IS NOT NULL AND taxon <> 'No taxa'
+WHERE ProjectNumber IN (597, 599) AND taxon IS NOT NULL AND taxon <> 'No taxa'
 GROUP BY ALL
-HAVING count(*) FILTER (WHERE value < 0) > 0

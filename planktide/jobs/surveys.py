@@ -29,28 +29,28 @@ def _inputs(root: str, names: tuple[str, ...]) -> list[str]:
 
 def phyto_station_frame(spark: SparkSession, root: str) -> DataFrame:
     """Station phytoplankton abundance, built once per application and input version."""
-    return derived_table(spark, "phyto_station", _inputs(root, PHYTO_STATION_INPUTS), lambda: surveys.phyto_station(
+    return derived_table(spark, "phyto_station_abundance", _inputs(root, PHYTO_STATION_INPUTS), lambda: surveys.phyto_station(
         tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_phyto"),
         tb.read_changelog(spark, root, "station_phyto"), tb.read_zone_boxes(spark, root)))
 
 
 def phyto_tow_frame(spark: SparkSession, root: str) -> DataFrame:
     """Tow phytoplankton abundance, built once per application and input version."""
-    return derived_table(spark, "phyto_tow", _inputs(root, PHYTO_TOW_INPUTS), lambda: surveys.phyto_tow(
+    return derived_table(spark, "phyto_tow_abundance", _inputs(root, PHYTO_TOW_INPUTS), lambda: surveys.phyto_tow(
         tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_phyto"),
         tb.read_changelog(spark, root, "tow_phyto")))
 
 
 def zoo_station_frame(spark: SparkSession, root: str) -> DataFrame:
     """Station zooplankton abundance, built once per application and input version."""
-    return derived_table(spark, "zoo_station", _inputs(root, ZOO_STATION_INPUTS), lambda: surveys.zoo_station(
+    return derived_table(spark, "zoo_station_abundance", _inputs(root, ZOO_STATION_INPUTS), lambda: surveys.zoo_station(
         tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_zoo"),
         tb.read_changelog(spark, root, "station_zoo"), tb.read_zone_boxes(spark, root)))
 
 
 def zoo_tow_frame(spark: SparkSession, root: str) -> DataFrame:
     """Tow zooplankton abundance, built once per application and input version."""
-    return derived_table(spark, "zoo_tow", _inputs(root, ZOO_TOW_INPUTS), lambda: surveys.zoo_tow(
+    return derived_table(spark, "zoo_tow_abundance", _inputs(root, ZOO_TOW_INPUTS), lambda: surveys.zoo_tow(
         tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_zoo"),
         tb.read_changelog(spark, root, "tow_zoo")))
 
@@ -69,35 +69,35 @@ def zoo_other_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def phyto_all_frame(spark: SparkSession, root: str) -> DataFrame:
     """All phytoplankton sources stacked; built once per application and input version."""
-    return derived_table(spark, "phyto_all", _inputs(root, PHYTO_ALL_INPUTS), lambda: combined.phyto_all(
+    return derived_table(spark, "phyto_all_surveys", _inputs(root, PHYTO_ALL_INPUTS), lambda: combined.phyto_all(
         phyto_other_frame(spark, root), phyto_daily_frame(spark, root),
         phyto_tow_frame(spark, root), phyto_station_frame(spark, root)))
 
 
 def zoo_all_frame(spark: SparkSession, root: str) -> DataFrame:
     """All zooplankton sources stacked; built once per application and input version."""
-    return derived_table(spark, "zoo_all", _inputs(root, ZOO_ALL_INPUTS), lambda: combined.zoo_all(
+    return derived_table(spark, "zoo_all_surveys", _inputs(root, ZOO_ALL_INPUTS), lambda: combined.zoo_all(
         zoo_station_frame(spark, root), zoo_tow_frame(spark, root), zoo_other_frame(spark, root)))
 
 
 def phyto_station_abundance(spark: SparkSession, root: str) -> DataFrame:
     """Station phytoplankton abundance per event and binomial, -999 where not yet counted."""
-    return publish(spark, phyto_station_frame(spark, root), "phyto_station_abundance")
+    return phyto_station_frame(spark, root)
 
 
 def phyto_tow_abundance(spark: SparkSession, root: str) -> DataFrame:
     """Tow phytoplankton abundance per litre, with sentinels and empty-sample markers."""
-    return publish(spark, phyto_tow_frame(spark, root), "phyto_tow_abundance")
+    return phyto_tow_frame(spark, root)
 
 
 def zoo_station_abundance(spark: SparkSession, root: str) -> DataFrame:
     """Station zooplankton abundance per event, group and binomial, -999 where not yet counted."""
-    return publish(spark, zoo_station_frame(spark, root), "zoo_station_abundance")
+    return zoo_station_frame(spark, root)
 
 
 def zoo_tow_abundance(spark: SparkSession, root: str) -> DataFrame:
     """Tow zooplankton abundance per event, group and binomial, with sentinels and markers."""
-    return publish(spark, zoo_tow_frame(spark, root), "zoo_tow_abundance")
+    return zoo_tow_frame(spark, root)
 
 
 def phyto_daily_records(spark: SparkSession, root: str) -> DataFrame:
@@ -126,12 +126,12 @@ def zoo_other_records(spark: SparkSession, root: str) -> DataFrame:
 
 def phyto_all_surveys(spark: SparkSession, root: str) -> DataFrame:
     """All four phytoplankton sources stacked into one long table."""
-    return publish(spark, phyto_all_frame(spark, root), "phyto_all_surveys")
+    return phyto_all_frame(spark, root)
 
 
 def zoo_all_surveys(spark: SparkSession, root: str) -> DataFrame:
     """All three zooplankton sources stacked into one long table."""
-    return publish(spark, zoo_all_frame(spark, root), "zoo_all_surveys")
+    return zoo_all_frame(spark, root)
 
 
 def station_samples_phyto(spark: SparkSession, root: str) -> DataFrame:

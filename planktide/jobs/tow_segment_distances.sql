@@ -1,8 +1,8 @@
 -- Each tow sample with the previous sample of its trip, the great-circle km and minutes between them.
 SELECT sample, trip_code, prev_sample,
-       2 * 6371.0 * asin(least(1.0, sqrt(
+       CASE WHEN prev_sample IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(
            pow(sin(radians(latitude - prev_lat) / 2), 2)
-           + cos(radians(prev_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - prev_lon) / 2), 2))))
+           + cos(radians(prev_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - prev_lon) / 2), 2)))) END
            AS km,
        (epoch_us(sampledateutc) - epoch_us(prev_time)) / 60000000.0 AS minutes
 FROM (

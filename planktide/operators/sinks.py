@@ -1,10 +1,10 @@
-"""Writing results: whole-table replacement and lineage cuts in the shared folder.
+"""Writing results: tables published in versions, and lineage cuts in the shared folder.
 
-Results go under a table root taken from the session: ``planktide.tables.dir`` when
-set, else a ``tables`` folder inside ``spark.checkpoint.dir`` (the folder the cluster
-shares for checkpoints). Each write replaces the whole table, so a rerun never
-appends; the DataFrame read back from the written files is returned, which also
-cuts the lineage of long plans.
+Results go under a table root taken from the session (see ``table_root``). Every write of a
+table gets a folder of its own, ``<root>/<table>/<version>``, and is then noted under
+``_current`` as the latest, so a rerun replaces the table without touching files that earlier
+results still read. Versions other than the current one can be deleted once no job reads them;
+the library never deletes any.
 """
 
 from __future__ import annotations
@@ -30,13 +30,14 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def table_root(spark: SparkSession) -> str | None:
-    """Folder results are written to, or None when the session names none."""
+def table_root(spark: SparkSession) -> str:
+    """Folder results are written to: ``planktide.tables.dir``, else a folder in
+    ``spark.checkpoint.dir``, else one in the session's warehouse."""
     root = spark.conf.get(TABLES_CONF, None)
     if root:
         return root.rstrip("/")
-    ck = _checkpoint_dir(spark)
-    return f"{ck.rstrip('/')}/planktide-tables" if ck else None
+    shared = _checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{shared.rstrip('/')}/planktide-tables"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -48,17 +49,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace table ``name`` under the table root with ``df`` and return the written table.
+    """Write ``df`` as a new version of table ``name``, make it the current one and return it.
 
-    When the session names no table root the plan is returned unwritten.
+    Versions have folders of their own, so frames returned earlier still read theirs, and a
+    write cut short leaves the current version as it was.
     """
-    root = table_root(spark)
-    if root is None:
-        return df
-    path = f"{root}/{name}"
+    path = f"{table_root(spark)}/{name}/{uuid.uuid4().hex}"
     write_table(df, path, partition_by)
-    out = spark.read.parquet(path)
-    return out.select(*df.columns)
+    _switch(spark, name, path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def _switch(spark: SparkSession, name: str, path: str) -> None:
+    """Note ``path`` as the latest version of table ``name``; notes are only ever added."""
+    note = spark.createDataFrame([(path,)], "path string").withColumn("written", F.current_timestamp())
+    note.coalesce(1).write.mode("append").parquet(f"{table_root(spark)}/_current/{name}")
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a published table."""
+    notes = spark.read.parquet(f"{table_root(spark)}/_current/{name}")
+    return spark.read.parquet(notes.agg(F.max_by("path", "written")).first()[0])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -92,29 +103,26 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """An intermediate shared by several jobs, built once per application and input version.
+    """A published table that other jobs read too, built once per application and input version.
 
-    The first call in a Spark application writes ``build()`` under the table root, in
-    a folder named by the application and the fingerprint of the input files; later
-    calls with unchanged inputs read that table instead of recomputing it. Changed
-    inputs give a new fingerprint and so a fresh build. Without a table root the
-    plan is built every time.
+    The first call in a Spark application writes ``build()`` as a new version of table ``name``;
+    later calls with unchanged inputs (by the fingerprint of their files) read that version
+    instead of recomputing or copying it. Changed inputs are built afresh.
     """
     root = table_root(spark)
-    if root is None:
-        return build()
     tag = hashlib.sha1(f"{spark.sparkContext.applicationId}:{input_fingerprint(spark, inputs)}".encode()).hexdigest()[:16]
-    base = f"{root}/_derived/{name}-{tag}"
+    done = f"{root}/_built/{name}-{tag}"
     try:
         # The marker names a finished build; it is written only after that build's table,
         # so a build cut short is never read, and concurrent builds never share a folder.
-        done = spark.read.parquet(f"{base}.done").first()
-        if done is not None:
-            return spark.read.parquet(done["path"])
+        found = spark.read.parquet(done).first()
+        if found is not None:
+            return spark.read.parquet(found["path"])
     except AnalysisException:
         pass
     df = build()
-    path = f"{base}/{uuid.uuid4().hex}"
+    path = f"{root}/{name}/{uuid.uuid4().hex}"
     write_table(df, path)
-    write_table(spark.createDataFrame([(path,)], "path string"), f"{base}.done")
+    _switch(spark, name, path)
+    write_table(spark.createDataFrame([(path,)], "path string"), done)
     return spark.read.parquet(path).select(*df.columns)

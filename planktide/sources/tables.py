@@ -41,6 +41,11 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("taxon_name", S), ("cells_l", D), ("project_id", I)),
     "zoo_flat": _schema(("latitude", D), ("longitude", D), ("sample_time_utc", TS), ("taxon_name", S),
                         ("functional_group", S), ("abundance_m3", D), ("projectnumber", I)),
+    "station_trip_updates": _schema(
+        ("update_id", T.LongType()), ("delivered_utc", TS), ("withdrawn", T.BooleanType()), ("trip_code", S), ("sampletype", S),
+        ("projectname", S), ("stationname", S), ("stationcode", S), ("latitude", D), ("longitude", D), ("sampledatelocal", NTZ),
+        ("biomass_mgm3", D)),
+    "tow_segments": _schema(("sample", S), ("segment_no", I)),
     "zone_boxes": _schema(("lat_min", D), ("lat_max", D), ("lon_min", D), ("lon_max", D), ("tz", S)),
 }
 

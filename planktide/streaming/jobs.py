@@ -36,8 +36,6 @@ def _locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     different sources never share progress.
     """
     root = table_root(spark)
-    if not root:
-        raise ValueError("streaming jobs need spark.checkpoint.dir or planktide.tables.dir set on the session")
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{root}/{name}-{tag}", f"{root}/_streams/{name}-{tag}"
 
@@ -46,8 +44,12 @@ _TOTALS_SCHEMA = "sample string, taxon_name string, total double, n_rows long"
 
 
 def source_glob(root: str, table: str) -> str:
-    """Path pattern matching a table stored as one file or as a folder of files."""
-    return f"{tb.table_path(root, table)}*"
+    """Path pattern matching exactly one table, stored as one file or as a folder of files.
+
+    A stream takes a single file only as the match of a pattern, so the last letter is written as one.
+    """
+    path = tb.table_path(root, table)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def tow_phyto_running_totals(stream: DataFrame) -> DataFrame:
