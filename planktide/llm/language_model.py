@@ -33,6 +33,7 @@ COMMON = 1_000_000
 END = 0
 WIDTH = 24
 NOISE = 8.0
+PRIOR = 20.0
 
 
 class Vocabulary(NamedTuple):
@@ -139,9 +140,11 @@ def train(triples: np.ndarray, steps: int = 400, rate: float = 0.05) -> np.ndarr
 
     The noise is the classes' own frequency, NOISE samples to a token. With all triples counted, the
     objective's expectation over the noise is summed exactly, so every step sees the whole corpus.
+    Every pair counts as seen PRIOR more times with such noise after it, which steadies rare ones.
     """
     noise = (triples.sum(0) + 1) / (triples.sum() + CLASSES)
-    share = triples / max(1.0, triples.sum())
+    seen_often = triples + PRIOR * noise
+    share = seen_often / seen_often.sum()
     against = NOISE * share.sum(1, keepdims=True) * noise
     random = np.random.default_rng(3)
     first, second = np.divmod(np.arange(CLASSES**2), CLASSES)

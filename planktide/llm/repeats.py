@@ -30,6 +30,7 @@ RUNS_PER_TASK = 200_000
 RUNS_PER_FLUSH = 200_000
 #: Every byte takes part in a dozen arrays of 64-bit numbers, so texts are read in small blocks.
 BLOCK_BYTES = 1 << 17
+TEXTS_PER_BATCH = 1000
 RUN = np.dtype([("least", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("windows", "u1")])
 FOUND = "doc_id long, start long, windows long, least long"
 
@@ -265,9 +266,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(16, math.ceil(size / 35 / RUNS_PER_TASK))
-    found = staged(sort_runs(docs, tasks))
+    found = staged(sort_runs(docs, tasks), TEXTS_PER_BATCH)
     open_runs = found.filter("least is not null")
-    compared = staged(compare_runs(cut_contexts(docs, open_runs, tasks, length), length))
+    compared = staged(compare_runs(cut_contexts(docs, open_runs, tasks, length), length), TEXTS_PER_BATCH)
     ranges = found.filter("least is null").unionByName(compared).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))).alias("ranges"))
 

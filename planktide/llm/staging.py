@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Rows of a few numbers that may be sent to every executor: under 100 MB.
 MOST_BROADCAST_ROWS = 2_000_000
 
@@ -27,13 +28,21 @@ def shared_folder(spark: SparkSession) -> str:
     return named.rstrip("/")
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once as a new Parquet table in the shared folder and read it back.
 
     Later steps read the files instead of recomputing the plan, also after executors are lost.
+    ``batch_rows`` sets how many rows go to a Python worker at once while this table is written,
+    for rows so long that the session's usual number of them takes much memory.
     """
     path = f"{shared_folder(df.sparkSession)}/llm-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    usual = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, str(batch_rows or usual))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
