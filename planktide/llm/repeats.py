@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planktide.llm.staging import staged
-from planktide.llm.words import BYTE_VALUE, TextBlock, prefix_hash, range_hash, text_blocks
+from planktide.llm.words import BYTE_VALUE, TextBlock, mix, prefix_hash, range_hash, text_blocks
 
 LENGTH = 100
 GRAM = 32
@@ -103,8 +103,10 @@ def sort_runs(docs: DataFrame, tasks: int) -> DataFrame:
 
     def flushed(held: list[np.ndarray]) -> pa.RecordBatch:
         runs, later = first_copies(np.concatenate(held))
-        task = (runs["least"] >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
-        cuts = np.searchsorted(task, np.arange(tasks + 1))
+        # A smallest hash is itself a small number, so it is mixed before tasks are dealt by it.
+        task = (mix(runs["least"]) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
+        order = np.argsort(task, kind="stable")
+        runs, cuts = runs[order], np.searchsorted(task[order], np.arange(tasks + 1))
         spread = np.linspace(0, len(later), tasks + 1).astype(int)
         return pa.RecordBatch.from_arrays(
             [pa.array(range(tasks), pa.int32()), pa.array([runs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
