@@ -201,6 +201,18 @@ def sharing_windows(texts: pa.Array, length: int = LENGTH) -> np.ndarray:
     return shared
 
 
+def merged_ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges start:end of each document with overlapping and touching ones made one."""
+    if not len(doc):
+        return doc, start, end
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    apart = np.cumsum(np.append(0, doc[1:] != doc[:-1])) << 40
+    reached = np.maximum.accumulate(end + apart)
+    first = np.flatnonzero(np.append(True, start[1:] + apart[1:] > reached[:-1]))
+    return doc[first], start[first], np.maximum.reduceat(end, first)
+
+
 def compare_runs(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Removed ranges found by comparing the texts of runs (task, doc_id, start, text) within each task."""
     def compare(table: pa.Table) -> pa.Table:
@@ -223,7 +235,8 @@ def compare_runs(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
         doc = np.concatenate([f[0] for f in found]) if found else np.empty(0, np.int64)
         start = np.concatenate([f[1] for f in found]) if found else np.empty(0, np.int64)
         sizes = np.repeat([f[2] for f in found], [len(f[0]) for f in found]).astype(np.int64)
-        return pa.table({"doc_id": doc, "start": start, "windows": sizes - length + 1, "least": pa.nulls(len(doc), pa.int64())})
+        doc, start, end = merged_ranges(doc, start, start + sizes)
+        return pa.table({"doc_id": doc, "start": start, "windows": end - start - length + 1, "least": pa.nulls(len(doc), pa.int64())})
 
     kind = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "windows", "least")])
     return contexts.groupBy("task").applyInArrow(compare, FOUND)
