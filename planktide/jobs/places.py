@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from planktide.functions import clock, geo
 from planktide.operators import samples as sm
 from planktide.operators.ordering import with_previous
+from planktide.operators.sinks import cut_lineage
 from planktide.sources import tables as tb
 
 
@@ -45,6 +46,36 @@ def local_to_utc_conversion(spark: SparkSession, root: str) -> DataFrame:
                     case.alias("clock_case"))
 
 
+def earlier_counts(seen: DataFrame, group: list[str], at: str, kind: str) -> DataFrame:
+    """``n``, how often each ``kind`` of a group occurs in it before each of the group's values of ``at``."""
+    counts = seen.groupBy(*group, at, kind).count()
+    grid = counts.select(*group, at).distinct().join(counts.select(*group, kind).distinct(), group)
+    before = Window.partitionBy(*group, kind).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    return grid.join(counts, [*group, at, kind], "left").select(
+        *group, at, kind, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("n"))
+
+
+def station_zone_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Station visits in another time zone than most earlier visits to the station, to catch wrong coordinates.
+
+    Visits come from the station trips and all later deliveries, withdrawn ones too. Earlier visits are
+    counted by day first and then within the visit's day, so a station with very many visits is
+    spread over many tasks.
+    """
+    visit = ["stationcode", "trip_code", "sampledatelocal", "latitude", "longitude"]
+    visits = tb.read_table(spark, root, "station_trips").select(*visit).unionByName(
+        tb.read_table(spark, root, "station_trip_updates").select(*visit))
+    visits = visits.dropna(subset=[c for c in visit if c != "trip_code"]).distinct()
+    placed = cut_lineage(sm.assign_time_zone(visits, tb.read_table(spark, root, "zone_boxes_fine"), lat="latitude", lon="longitude")
+                         .withColumn("day", F.to_date("sampledatelocal")))
+    times = placed.select("stationcode", "day", "sampledatelocal").distinct()
+    before = times.join(earlier_counts(placed, ["stationcode"], "day", "tz"), ["stationcode", "day"]).unionByName(
+        earlier_counts(placed, ["stationcode", "day"], "sampledatelocal", "tz"))
+    totals = before.groupBy("stationcode", "sampledatelocal", "tz").agg(F.sum("n").alias("n")).filter("n > 0")
+    usual = totals.groupBy("stationcode", "sampledatelocal").agg(F.min_by("tz", F.struct(-F.col("n"), "tz")).alias("usual_tz"))
+    return placed.join(usual, ["stationcode", "sampledatelocal"]).filter("tz <> usual_tz").select(*visit, "tz", "usual_tz")
+
+
 def tow_sample_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Tow samples renamed, with UTC year, month, day and time of day."""
     return sm.tow_samples(tb.read_tow_samples(spark, root))

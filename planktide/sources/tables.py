@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("biomass_mgm3", D)),
     "tow_segments": _schema(("sample", S), ("segment_no", I)),
     "zone_boxes": _schema(("lat_min", D), ("lat_max", D), ("lon_min", D), ("lon_max", D), ("tz", S)),
+    "zone_boxes_fine": _schema(("lat_min", D), ("lat_max", D), ("lon_min", D), ("lon_max", D), ("tz", S)),
 }
 
 # The four count tables: survey name, table, sample-key column and abundance column.

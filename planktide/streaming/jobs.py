@@ -40,6 +40,8 @@ def _locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     return f"{root}/{name}-{tag}", f"{root}/_streams/{name}-{tag}"
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _TOTALS_SCHEMA = "sample string, taxon_name string, total double, n_rows long"
 
 
@@ -68,7 +70,14 @@ def start_tow_phyto_totals(spark: SparkSession, source: str, table: str, checkpo
     w = (tow_phyto_running_totals(stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(write_changes))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    # Totals are kept for every key ever seen, so their state belongs on disk. A query takes
+    # the setting when it starts; the session gets its own back for other streams.
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK_STORE)
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(STATE_STORE, usual)
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:

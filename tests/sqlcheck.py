@@ -14,7 +14,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ("station_trips", "station_trip_updates", "tow_samples", "station_phyto_counts", "tow_phyto_counts", "station_zoo_counts",
-              "tow_zoo_counts", "taxon_changelog", "daily_phyto_flat", "phyto_flat", "zoo_flat", "zone_boxes")
+              "tow_zoo_counts", "taxon_changelog", "daily_phyto_flat", "phyto_flat", "zoo_flat", "zone_boxes", "zone_boxes_fine")
 
 
 def connect(root: str) -> duckdb.DuckDBPyConnection:
