@@ -48,8 +48,8 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         domain = DOMAIN.match(text, at + 1) if start < at else None
         if domain:
             yield start, domain.end()
-            last = domain.end()
-        at = text.find("@", max(at + 1, last))
+        last = domain.end() if domain else at + 1
+        at = text.find("@", last)
 
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:

@@ -147,6 +147,15 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_emails_equal_their_pattern():
+    # Made-up strings of the signs that matter in an address.
+    pick, pattern = random.Random(5), re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    for _ in range(20000):
+        text = "".join(pick.choices("ab1@@..-% é", k=pick.randint(0, 25)))
+        assert list(personal_data.emails(text)) == [m.span() for m in pattern.finditer(text)]
+    assert list(personal_data.emails("a@" * 300_000)) == []
+
+
 def test_packing_fills_sequences_and_keeps_every_id(docs, rows, nothing):
     path = tokenizer_file()
     pieces = packing.token_pieces(docs, path, most=300)
