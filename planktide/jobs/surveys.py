@@ -23,34 +23,34 @@ ZOO_ALL_INPUTS = ("station_trips", "station_zoo_counts", "tow_samples", "tow_zoo
                   "zone_boxes", "zoo_flat")
 
 
-def _inputs(root: str, names: tuple[str, ...]) -> list[str]:
-    return [tb.table_path(root, n) for n in names]
+def _inputs(spark: SparkSession, root: str, names: tuple[str, ...]) -> list[str]:
+    return [tb.table_path(root, n, tb.input_format(spark)) for n in names]
 
 
 def phyto_station_frame(spark: SparkSession, root: str) -> DataFrame:
     """Station phytoplankton abundance, built once per application and input version."""
-    return derived_table(spark, "phyto_station_abundance", _inputs(root, PHYTO_STATION_INPUTS), lambda: surveys.phyto_station(
+    return derived_table(spark, "phyto_station_abundance", _inputs(spark, root, PHYTO_STATION_INPUTS), lambda: surveys.phyto_station(
         tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_phyto"),
         tb.read_changelog(spark, root, "station_phyto"), tb.read_zone_boxes(spark, root)))
 
 
 def phyto_tow_frame(spark: SparkSession, root: str) -> DataFrame:
     """Tow phytoplankton abundance, built once per application and input version."""
-    return derived_table(spark, "phyto_tow_abundance", _inputs(root, PHYTO_TOW_INPUTS), lambda: surveys.phyto_tow(
+    return derived_table(spark, "phyto_tow_abundance", _inputs(spark, root, PHYTO_TOW_INPUTS), lambda: surveys.phyto_tow(
         tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_phyto"),
         tb.read_changelog(spark, root, "tow_phyto")))
 
 
 def zoo_station_frame(spark: SparkSession, root: str) -> DataFrame:
     """Station zooplankton abundance, built once per application and input version."""
-    return derived_table(spark, "zoo_station_abundance", _inputs(root, ZOO_STATION_INPUTS), lambda: surveys.zoo_station(
+    return derived_table(spark, "zoo_station_abundance", _inputs(spark, root, ZOO_STATION_INPUTS), lambda: surveys.zoo_station(
         tb.read_station_trips(spark, root), tb.read_counts(spark, root, "station_zoo"),
         tb.read_changelog(spark, root, "station_zoo"), tb.read_zone_boxes(spark, root)))
 
 
 def zoo_tow_frame(spark: SparkSession, root: str) -> DataFrame:
     """Tow zooplankton abundance, built once per application and input version."""
-    return derived_table(spark, "zoo_tow_abundance", _inputs(root, ZOO_TOW_INPUTS), lambda: surveys.zoo_tow(
+    return derived_table(spark, "zoo_tow_abundance", _inputs(spark, root, ZOO_TOW_INPUTS), lambda: surveys.zoo_tow(
         tb.read_tow_samples(spark, root), tb.read_counts(spark, root, "tow_zoo"),
         tb.read_changelog(spark, root, "tow_zoo")))
 
@@ -69,14 +69,14 @@ def zoo_other_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def phyto_all_frame(spark: SparkSession, root: str) -> DataFrame:
     """All phytoplankton sources stacked; built once per application and input version."""
-    return derived_table(spark, "phyto_all_surveys", _inputs(root, PHYTO_ALL_INPUTS), lambda: combined.phyto_all(
+    return derived_table(spark, "phyto_all_surveys", _inputs(spark, root, PHYTO_ALL_INPUTS), lambda: combined.phyto_all(
         phyto_other_frame(spark, root), phyto_daily_frame(spark, root),
         phyto_tow_frame(spark, root), phyto_station_frame(spark, root)))
 
 
 def zoo_all_frame(spark: SparkSession, root: str) -> DataFrame:
     """All zooplankton sources stacked; built once per application and input version."""
-    return derived_table(spark, "zoo_all_surveys", _inputs(root, ZOO_ALL_INPUTS), lambda: combined.zoo_all(
+    return derived_table(spark, "zoo_all_surveys", _inputs(spark, root, ZOO_ALL_INPUTS), lambda: combined.zoo_all(
         zoo_station_frame(spark, root), zoo_tow_frame(spark, root), zoo_other_frame(spark, root)))
 
 

@@ -1,8 +1,8 @@
 """Headered CSV readers for survey exports delivered as text files.
 
 Only the empty field is null by default; the text ``NA`` stays a string unless it is
-named as a null token. Fields are trimmed, and columns are picked by header name
-and cast to the declared type (``try_cast``: unparsable values become null).
+named as a null token. Fields are trimmed, and columns are picked by header name,
+in any letter case, and cast to the declared type (``try_cast``: unparsable values become null).
 """
 
 from __future__ import annotations
@@ -14,29 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", True).option("escape", '"')
+def _scan(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
             .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
             .option("inferSchema", False).csv(path))
 
 
 def _typed(df: DataFrame, types: Mapping[str, T.DataType], null_tokens: Iterable[str]) -> DataFrame:
     tokens = [t for t in null_tokens]
+    types = {name.lower(): t for name, t in types.items()}
     cols = []
     for name in df.columns:
         c = F.col(f"`{name}`")
         if tokens:
             c = F.when(~F.coalesce(c.isin(tokens), F.lit(False)), c)
-        t = types.get(name)
+        t = types.get(name.lower())
         if t is not None and not isinstance(t, T.StringType):
             c = c.try_cast(t)
         cols.append(c.alias(name))
     return df.select(*cols)
 
 
-def read_survey_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | None = None) -> DataFrame:
-    """Headered CSV; empty fields are null, the text ``NA`` stays text; typed by header name."""
-    return _typed(_scan(spark, path), dict(types or {}), ())
+def read_survey_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | None = None,
+                    line_breaks: bool = False) -> DataFrame:
+    """Headered CSV; empty fields are null, the text ``NA`` stays text; typed by header name.
+
+    With ``line_breaks``, quoted fields may hold line breaks; each file is then read by one task.
+    """
+    return _typed(_scan(spark, path, line_breaks), dict(types or {}), ())
 
 
 def read_leading_columns(spark: SparkSession, path: str, n: int,

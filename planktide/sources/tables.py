@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from planktide.functions.text import clean_text
+from planktide.sources.csv import read_survey_csv
+
+#: Session settings: ``csv`` reads ``<table>.csv`` instead of ``<table>.parquet``; ``true`` lets quoted fields hold line breaks.
+INPUT_FORMAT = "planktide.input.format"
+INPUT_LINE_BREAKS = "planktide.input.lineBreaks"
 
 S, D, TS, NTZ, DT, I = (T.StringType(), T.DoubleType(), T.TimestampType(),
                         T.TimestampNTZType(), T.DateType(), T.IntegerType())
@@ -60,13 +65,27 @@ COUNT_TABLES: dict[str, tuple[str, str, str]] = {
 SURVEYS = tuple(COUNT_TABLES)
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def input_format(spark: SparkSession) -> str:
+    """How the raw tables are stored: ``parquet``, or ``csv`` if the session says so."""
+    return spark.conf.get(INPUT_FORMAT, "parquet")
+
+
+def table_path(root: str, name: str, kind: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{kind}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw table from ``root`` with its declared schema.
+
+    From CSV, columns are found by header name in any letter case, and fields that do not fit their type are null.
+    """
+    kind = input_format(spark)
+    path = table_path(root, name, kind)
+    if kind == "csv":
+        types = {f.name: f.dataType for f in SCHEMAS[name]}
+        rows = read_survey_csv(spark, path, types, spark.conf.get(INPUT_LINE_BREAKS, "false") == "true")
+        return rows.select(*[F.col(c).alias(c) for c in types])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def trim_strings(df: DataFrame) -> DataFrame:

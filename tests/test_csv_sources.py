@@ -2,7 +2,11 @@
 
 from pyspark.sql import types as T
 
+from planktide.jobs import surveys
 from planktide.sources import csv
+from planktide.sources import tables as tb
+from tests import sqlcheck
+from tests.conftest import data_root
 
 
 def _write(tmp_path, text):
@@ -35,3 +39,24 @@ def test_null_tokens_and_leading_columns(spark, tmp_path):
     assert [r.TaxonName for r in df.orderBy("TRIP_CODE").collect()] == ["Alpha una", None, "Beta nova"]
     lead = csv.read_leading_columns(spark, path, 2)
     assert lead.columns == ["TRIP_CODE", "TaxonName"]
+
+
+def test_quoted_line_breaks_and_header_case(spark, tmp_path):
+    # A made-up export with a line break and doubled quotes inside a field.
+    path = _write(tmp_path, 'CELLS_L,NOTE\n1.5,"two\nlines, ""quoted"""\n2.5,x\n')
+    df = csv.read_survey_csv(spark, path, {"cells_l": T.DoubleType()}, line_breaks=True)
+    assert [tuple(r) for r in df.orderBy("CELLS_L").collect()] == [(1.5, 'two\nlines, "quoted"'), (2.5, "x")]
+
+
+def test_a_survey_from_csv_equals_the_one_from_parquet(spark, table_dir, tmp_path):
+    root = data_root("sf0.001")
+    for name in surveys.PHYTO_STATION_INPUTS:
+        table = tb.read_table(spark, root, name)
+        table.toDF(*[c.upper() for c in table.columns]).write.option("header", True).option("escape", '"').csv(str(tmp_path / f"{name}.csv"))
+    want = sqlcheck.spark_bag(surveys.phyto_station_abundance(spark, root))
+    spark.conf.set(tb.INPUT_FORMAT, "csv")
+    try:
+        got = sqlcheck.spark_bag(surveys.phyto_station_abundance(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset(tb.INPUT_FORMAT)
+    assert got == want and want
