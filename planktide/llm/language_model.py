@@ -1,56 +1,80 @@
 """Scoring texts with a log-bilinear neural language model.
 
-A token is a word, lower-cased in A-Z, or the end of a text. Frequent words are classes of their
-own and all others are classed by their last letters. The model predicts a token's class from the
-two before it: each class has a vector, the context's vectors pass through one matrix per place,
-and the score is their product with the next class's vector. It is trained in numpy by
-noise-contrastive estimation on the class triples of the whole training corpus, which Spark
-counts; batched matrix products then give normalised log-probabilities for all contexts at once.
-Within its class, a word has the probability of its corpus count.
-
-Counts of every word come from the whole corpus too. Words frequent enough that only a bounded
-number of them can exist are looked up where the text is; the others are joined with the counts.
+A token is a word, lower-cased in A-Z, or the end of a text. Every word seen a few times has a
+vector for each of the two places before the next word and one for being that next word; only rarer
+words share theirs, by their last letters, and have the probability of their corpus count among
+those. A word's score in a context is the product of its vector with the sum of the context's.
+
+The vectors are trained by noise-contrastive estimation: first on a sample in one task, which
+settles what their directions mean, then on all texts, where tasks start from the sample's vectors
+and their changes are averaged. The vocabulary, and with it the model, grows with the corpus.
+
+Counts of every word come from the whole corpus too. Words with vectors, and others frequent enough
+that only a bounded number of them can exist, are looked up where the text is; the rest are joined
+with the counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planktide.llm.staging import staged
-from planktide.llm.words import TextBlock, split_words, text_blocks
+from planktide.llm.words import TextBlock, Words, split_words, text_blocks
 
-CLASSES = 64
-#: Classes 0 and 1 to FREQUENT are the end of a text and single words; the rest are classes of endings.
-FREQUENT = 31
+#: Words seen less often in training share the vectors of one of ENDINGS classes.
+LEAST_SEEN = 5
+ENDINGS = 32
 #: A word that makes up more than one in COMMON tokens is common; there can be no more than COMMON such words.
 COMMON = 1_000_000
+#: Symbol 0 is the end of a text, 1 to ENDINGS are the classes of endings, and the words follow.
 END = 0
-WIDTH = 24
-NOISE = 8.0
-PRIOR = 20.0
+WIDTH = 16
+#: Noise words drawn for each batch of tokens, and symbols over which a context's probabilities are summed.
+NOISE = 64
+SUMMED = 256
+BATCH_TOKENS = 1024
+#: Tokens trained on at a time in one task, and in the sample; smaller corpora are gone through up to MOST_PASSES times.
+TASK_TOKENS = 4_000_000
+SAMPLE_TOKENS = 2_000_000
+MOST_PASSES = 20
+#: Symbols whose changes are averaged in one row.
+BLOCK_SYMBOLS = 4096
 
 
 class Vocabulary(NamedTuple):
-    """Common words by hash with their counts, the hashes of single-word classes, and totals of all training tokens."""
+    """Words looked up by hash with their counts, those with vectors of their own, and totals of all training tokens."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    single: np.ndarray
+    own: np.ndarray
+    own_counts: np.ndarray
     tokens: int
     distinct: int
     ends: int
 
 
+class Model(NamedTuple):
+    """Per symbol its share of the training tokens and its vectors: one place before, two places before, and next with a bias.
+
+    Between tasks the vectors are sent in half precision.
+    """
+
+    share: np.ndarray
+    vectors: np.ndarray
+
+
 def ending_classes(block: TextBlock, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The class of each word by its last two bytes, upper and lower case alike."""
     last, before = block.data[end - 1].astype(np.int64) | 32, block.data[np.maximum(end - 2, start)].astype(np.int64) | 32
-    return FREQUENT + 1 + (last * 31 + before * 17) % (CLASSES - FREQUENT - 1)
+    return 1 + (last * 31 + before * 17) % ENDINGS
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -83,12 +107,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame, texts: int, common: int = COMMON) -> Vocabulary:
-    """Totals over all words and ends of texts, and the common words, of which there are at most ``common``."""
+    """Totals over all words and ends of texts, all words with vectors of their own, and the common words."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.filter(F.col("n") * common > total).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    often = counts.filter((F.col("n") >= LEAST_SEEN) | (F.col("n") * common > total)).select("word", "n").toArrow()
     hashes, n = often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], n[order], np.sort(hashes[:FREQUENT]), total + texts, distinct + (texts > 0), texts)
+    hashes, n = hashes[order], n[order]
+    return Vocabulary(hashes, n, hashes[n >= LEAST_SEEN], n[n >= LEAST_SEEN], total + texts, distinct + (texts > 0), texts)
 
 
 def look_up(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -99,73 +124,159 @@ def look_up(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def class_sequence(block: TextBlock, hashes: np.ndarray, text: np.ndarray, kinds: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all tokens of a block, an end after each text, and the place of each text's end."""
-    own = look_up(single, hashes)
-    ends = np.cumsum(np.bincount(text, minlength=len(block.start)) + 1) - 1
-    classes = np.zeros(len(hashes) + len(block.start), np.int64)
-    classes[np.arange(len(hashes)) + text] = np.where(own >= 0, own + 1, kinds)
-    return classes, ends
+def symbol_sequence(words: Words, texts: int, kinds: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of a block, at least two ends before each text, and the places of its words and then of its texts' ends."""
+    found = look_up(own, words.hash)
+    after = np.cumsum(np.bincount(words.text, minlength=texts)) + 2 * np.arange(texts) + 2
+    places = np.concatenate([np.arange(len(words.hash)) + 2 * words.text + 2, after])
+    symbols = np.full(len(words.hash) + 2 * texts + 1, END, np.int32)
+    symbols[places[:len(found)]] = np.where(found >= 0, found + ENDINGS + 1, kinds)
+    return symbols, places
 
 
-def contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each token the two classes before it as one number; texts start after two ends."""
-    one, two = np.zeros_like(classes), np.zeros_like(classes)
-    one[1:], two[2:] = classes[:-1], classes[:-2]
-    second = ends[:-1] + 2
-    two[second[second < len(two)]] = END
-    return two * CLASSES + one
+def first_model(known: Vocabulary, rare: np.ndarray) -> Model:
+    """A model that gives every symbol its frequency whatever the context; ``rare`` counts the words of each class."""
+    share = np.concatenate([[known.ends], rare, known.own_counts]) + 1.0
+    share /= share.sum()
+    vectors, random = np.zeros((len(share), 3 * WIDTH + 1), np.float16), np.random.default_rng(3)
+    for at in range(0, len(share), BLOCK_SYMBOLS):
+        rows = vectors[at:at + BLOCK_SYMBOLS, :2 * WIDTH]
+        rows[:] = random.normal(0, 0.3, rows.shape)
+    vectors[:, -1] = np.log(share)
+    return Model(share, vectors)
 
 
-def count_triples(texts: DataFrame, single: np.ndarray) -> np.ndarray:
-    """How often each class follows each pair of classes in ``texts``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                words = split_words(block, lower=True)
-                classes, ends = class_sequence(block, words.hash, words.text, ending_classes(block, words.start, words.end), single)
-                total += np.bincount(contexts(classes, ends) * CLASSES + classes, minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["triple", "n"])
+def context_vectors(vectors: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What the two symbols before each place say about the next one, with a 1 for its bias."""
+    context = np.ones((len(places), WIDTH + 1), np.float32)
+    np.add(vectors[:, :WIDTH][symbols[places - 1]], vectors[:, WIDTH:2 * WIDTH][symbols[places - 2]], out=context[:, :-1], dtype=np.float32)
+    return context
 
-    found = texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(CLASSES**3)
-    total[found["triple"].to_numpy()] = found["n"].to_numpy()
-    return total.reshape(CLASSES**2, CLASSES)
 
+def fit(model: Model, squares: np.ndarray, symbols: np.ndarray, places: np.ndarray, passes: int, rate: float = 0.1) -> None:
+    """Train the vectors in place on the tokens at ``places`` by noise-contrastive estimation.
 
-def train(triples: np.ndarray, steps: int = 400, rate: float = 0.05) -> np.ndarray:
-    """Fit the model by noise-contrastive estimation; returns the log10 probability of each class after each pair.
+    The noise is the symbols' own frequency; a batch shares its draws. ``squares`` sums the mean squared
+    slopes of each of a symbol's three vectors, by which steps get shorter.
+    """
+    def step(rows: np.ndarray, slopes: np.ndarray, kind: int) -> None:
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        rows, slope = rows[first], np.add.reduceat(slopes[order], first, axis=0)
+        total = squares[rows, kind] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+        squares[rows, kind] = total
+        parts[kind][rows] -= (rate / np.sqrt(total + 1))[:, None] * slope
+
+    vectors = model.vectors
+    parts = [vectors[:, :WIDTH], vectors[:, WIDTH:2 * WIDTH], vectors[:, 2 * WIDTH:]]
+    random, drawn = np.random.default_rng(5), np.cumsum(model.share)
+    expected = np.log(NOISE * model.share).astype(np.float32)
+    for _ in range(passes):
+        mixed = random.permutation(places)
+        for at in range(0, len(mixed), BATCH_TOKENS):
+            own = mixed[at:at + BATCH_TOKENS]
+            word, noise = symbols[own], np.minimum(np.searchsorted(drawn, random.random(NOISE)), len(drawn) - 1)
+            context, real, false = context_vectors(vectors, symbols, own), parts[2][word], parts[2][noise]
+            missed = -1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", context, real) - expected[word], -30, 30)))[:, None]
+            taken = 1 / (1 + np.exp(np.clip(expected[noise] - context @ false.T, -30, 30)))
+            back = (missed * real + taken @ false)[:, :-1]
+            step(np.concatenate([word, noise]), np.concatenate([missed * context, taken.T @ context]), 2)
+            step(symbols[own - 1], back, 0)
+            step(symbols[own - 2], back, 1)
+
+
+def train(texts: DataFrame, own: np.ndarray, model: Model, passes: int) -> Model:
+    """Train ``model`` on all of ``texts``, each task on its own part, and average what the tasks changed.
+
+    A task's change of a vector weighs as much as the squared slopes it saw for it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((own, model))
 
-    The noise is the classes' own frequency, NOISE samples to a token. With all triples counted, the
-    objective's expectation over the noise is summed exactly, so every step sees the whole corpus.
-    Every pair counts as seen PRIOR more times with such noise after it, which steadies rare ones.
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, before = shared.value
+        now = before._replace(vectors=before.vectors.astype(np.float32))
+        squares = np.zeros((len(now.vectors), 3), np.float32)
+        held, size = [], 0
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                words = split_words(block, lower=True)
+                symbols, places = symbol_sequence(words, len(block.start), ending_classes(block, words.start, words.end), own)
+                held.append((symbols, places.astype(np.int32)))
+                size += len(symbols)
+                if size >= TASK_TOKENS:
+                    fit(now, squares, *joined(held), passes)
+                    held, size = [], 0
+        if held:
+            fit(now, squares, *joined(held), passes)
+        changed = np.flatnonzero(squares.any(axis=1))
+        for rows in np.split(changed, np.flatnonzero(np.diff(changed // BLOCK_SYMBOLS)) + 1) if len(changed) else ():
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([rows[0] // BLOCK_SYMBOLS], pa.int64()), "part": pa.array([TaskContext.get().partitionId()], pa.int64()),
+                "symbols": [rows.tobytes()], "changes": [(now.vectors[rows] - before.vectors[rows]).astype(np.float16).tobytes()], "squares": [squares[rows].tobytes()]})
+
+    def joined(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.cumsum([0] + [len(s) for s, _ in held[:-1]]).astype(np.int32)
+        return np.concatenate([s for s, _ in held]), np.concatenate([p + a for (_, p), a in zip(held, starts)])
+
+    def average(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
+        sums, weights = np.zeros((2, BLOCK_SYMBOLS, 3 * WIDTH + 1))
+        kinds = np.minimum(np.arange(3 * WIDTH + 1) // WIDTH, 2)
+        for rows, changes, squares in zip(*(table[c] for c in ("symbols", "changes", "squares"))):
+            at = np.frombuffer(rows.as_buffer(), np.int64) % BLOCK_SYMBOLS
+            weight = np.frombuffer(squares.as_buffer(), np.float32).reshape(len(at), 3)[:, kinds]
+            sums[at] += weight * np.frombuffer(changes.as_buffer(), np.float16).reshape(len(at), -1)
+            weights[at] += weight
+        mean = sums / np.where(weights > 0, weights, 1)
+        return pa.table({"block": table["block"][:1], "mean": pa.array([mean.astype(np.float16).tobytes()], pa.binary())})
+
+    changes = texts.select("text").mapInArrow(learn, "block long, part long, symbols binary, changes binary, squares binary")
+    vectors = model.vectors.copy()
+    found = changes.groupBy("block").applyInArrow(average, "block long, mean binary").toArrow()
+    for block, mean in zip(found["block"].to_pylist(), found["mean"]):
+        rows = vectors[block * BLOCK_SYMBOLS:(block + 1) * BLOCK_SYMBOLS]
+        rows += np.frombuffer(mean.as_buffer(), np.float16).reshape(BLOCK_SYMBOLS, -1)[:len(rows)]
+    shared.destroy()
+    return model._replace(vectors=vectors)
+
+
+def learn_model(texts: DataFrame, known: Vocabulary, rare: np.ndarray) -> Model:
+    """Train on a sample in one task, and then, if there is more, on all texts."""
+    model = first_model(known, rare)
+    if not known.tokens:
+        return model
+    order, parts = F.xxhash64("text"), math.ceil(known.tokens / SAMPLE_TOKENS)
+    sample = texts.select("text").filter(F.pmod(order, F.lit(parts)) == 0).repartition(1).sortWithinPartitions(order)
+    model = train(sample, known.own, model, max(1, min(MOST_PASSES, SAMPLE_TOKENS // known.tokens)) if parts == 1 else 2)
+    return train(texts.coalesce(math.ceil(known.tokens / TASK_TOKENS)), known.own, model, 1) if parts > 1 else model
+
+
+def summed_symbols(share: np.ndarray, most: int = SUMMED) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols that stand for all in a sum over the vocabulary, and the logarithms of their weights.
+
+    The most frequent half stands for itself, the other half is drawn from the rest by frequency.
     """
-    noise = (triples.sum(0) + 1) / (triples.sum() + CLASSES)
-    seen_often = triples + PRIOR * noise
-    share = seen_often / seen_often.sum()
-    against = NOISE * share.sum(1, keepdims=True) * noise
-    random = np.random.default_rng(3)
-    first, second = np.divmod(np.arange(CLASSES**2), CLASSES)
-    parts = [random.normal(0, 0.1, (CLASSES, WIDTH)), random.normal(0, 0.1, (CLASSES, WIDTH)), np.eye(WIDTH), np.eye(WIDTH), np.log(noise)]
-    means, squares = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    for step in range(1, steps + 1):
-        seen, out, far, near, bias = parts
-        context = seen[first] @ far + seen[second] @ near
-        real = 1 / (1 + np.exp(-np.clip(context @ out.T + bias - np.log(NOISE * noise), -30, 30)))
-        error = against * real - share * (1 - real)
-        back = error @ out
-        by_first, by_second = back.reshape(CLASSES, CLASSES, WIDTH).sum(1), back.reshape(CLASSES, CLASSES, WIDTH).sum(0)
-        slopes = [by_first @ far.T + by_second @ near.T, error.T @ context, seen.T @ by_first, seen.T @ by_second, error.sum(0)]
-        for p, g, m, s in zip(parts, slopes, means, squares):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    seen, out, far, near, bias = parts
-    scores = (seen[first] @ far + seen[second] @ near) @ out.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
+    if len(share) <= most:
+        return np.arange(len(share)), np.zeros(len(share), np.float32)
+    order = np.argsort(-share, kind="stable")
+    head, rest = order[:most // 2], order[most // 2:]
+    upto = np.cumsum(share[rest])
+    drawn = rest[np.searchsorted(upto, (np.arange(most // 2) + 0.5) * upto[-1] / (most // 2))]
+    return np.concatenate([head, drawn]), np.concatenate([np.zeros(len(head)), np.log(upto[-1] / share[drawn] / len(drawn))]).astype(np.float32)
+
+
+def log_probabilities(model: Model, summed: tuple[np.ndarray, np.ndarray], symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The log10 probability of the symbol at each place after the two before it."""
+    found, (all_of, weights) = np.empty(len(places)), summed
+    others = np.ascontiguousarray(model.vectors[all_of, 2 * WIDTH:].T, np.float32)
+    for at in range(0, len(places), 8192):
+        own = places[at:at + 8192]
+        context = context_vectors(model.vectors, symbols, own)
+        scores = context @ others + weights
+        top = scores.max(axis=1)
+        found[at:at + 8192] = np.einsum("ij,ij->i", context, model.vectors[symbols[own], 2 * WIDTH:]) - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    return found / np.log(10)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, common: int = COMMON) -> DataFrame:
@@ -178,37 +289,35 @@ def score_texts(docs: DataFrame, training: DataFrame, common: int = COMMON) -> D
     """
     counts = staged(count_words(training))
     known = vocabulary(counts, training.count(), common)
-    table = train(count_triples(training, known.single)).ravel().astype(np.float64)
-    single = [int(h) for h in known.single.view(np.int64)]
-    sums = np.zeros(CLASSES)
-    for r in counts.filter(~F.col("word").isin(single)).groupBy("kind").agg(F.sum(F.col("n") + 1).alias("mass")).collect():
-        sums[r["kind"]] = r["mass"]
-    inside = np.log10(sums + 1)
+    rare, sums = np.zeros((2, ENDINGS))
+    for r in counts.filter(F.col("n") < LEAST_SEEN).groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        rare[r["kind"] - 1], sums[r["kind"] - 1] = r["n"], r["n"] + r["words"]
+    model = learn_model(training, known, rare)
+    inside = np.log10(np.append(0, sums) + 1)
     log_counts = np.log10(known.counts + 1.0)
     kept = [c for c in docs.columns if c != "text"]
-    shared = docs.sparkSession.sparkContext.broadcast((known.hashes, log_counts, known.single, table, inside))
+    shared = docs.sparkSession.sparkContext.broadcast((known.hashes, log_counts, known.own, model, summed_symbols(model.share), inside))
     end_count = np.log10(known.ends + 1.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, logs, single, table, inside = shared.value
+        hashes, logs, own, model, summed, inside = shared.value
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 words = split_words(block, lower=True)
                 texts = len(block.start)
                 kinds = ending_classes(block, words.start, words.end)
-                classes, ends = class_sequence(block, words.hash, words.text, kinds, single)
-                steps = np.concatenate([[0], np.cumsum(table[contexts(classes, ends) * CLASSES + classes])])
-                model = np.diff(steps[np.concatenate([[0], ends + 1])])
+                symbols, places = symbol_sequence(words, texts, kinds, own)
+                scores = np.bincount(np.concatenate([words.text, np.arange(texts)]), log_probabilities(model, summed, symbols, places), texts)
                 at = look_up(hashes, words.hash)
                 log = np.where(at >= 0, logs[at] if len(logs) else 0.0, 0.0)
-                other = look_up(single, words.hash) < 0
-                model += np.bincount(words.text[other], log[other] - inside[kinds[other]], texts)
+                other = symbols[places[:len(at)]] <= ENDINGS
+                scores += np.bincount(words.text[other], log[other] - inside[kinds[other]], texts)
                 rare = at < 0
                 size = np.bincount(words.text[rare], minlength=texts)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[c][block.first:block.first + texts] for c in kept), pa.array(np.bincount(words.text, minlength=texts) + 1),
                      pa.array(np.bincount(words.text[~rare], minlength=texts) + int(known_ends > 0)),
-                     pa.array(np.bincount(words.text, log, texts) + end_count), pa.array(model),
+                     pa.array(np.bincount(words.text, log, texts) + end_count), pa.array(scores),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), pa.array(words.hash[rare].view(np.int64)))],
                     [*kept, "n_tokens", "common", "logs", "model", "rare"])
 

@@ -108,6 +108,17 @@ def test_language_model_beats_word_frequencies(docs, rows, nothing):
     assert language_model.score_texts(docs.select("doc_id", "text"), nothing).filter("n_known > 0").count() == 0
 
 
+def test_language_model_tells_words_of_like_endings_apart(spark):
+    # Made-up sentences: all colours and all things end alike and occur equally often, but each thing has one colour.
+    pick = random.Random(6)
+    pairs = [(f"{a}ish", f"{b}ing") for a, b in zip("abcdefghijklmnopqrstuvwxyz" * 2, "zyxwvutsrqponmlkjihgfedcba" * 2)][:26]
+    training = [" ".join(f"the {a} {b}" for a, b in pick.sample(pairs, 26)) for _ in range(60)]
+    asked = [f"the {a} {b}" for a, b in pairs] + [f"the {a} {b}" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1])]
+    tables = [spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (asked, training)]
+    got = {r.doc_id: r.score for r in language_model.score_texts(*tables).collect()}
+    assert all(got[i] > got[i + 26] + 0.5 for i in range(26))
+
+
 def test_mix_meets_its_targets(docs, nothing):
     got = mixing.mix_sources(docs).collect()
     for source in {r.source for r in got}:
