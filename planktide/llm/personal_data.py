@@ -9,7 +9,8 @@ pattern, count as seeds of lower weight in the next round, and are reported once
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ DIGIT = re.compile("[0-9]")
 #: An identifier of unknown form: a word of at least six signs with a digit or an @ in it.
 UNKNOWN = re.compile(r"[^\s,;:\"'()<>\[\]=]*[0-9@][^\s,;:\"'()<>\[\]=]*")
 LEAST_SIGNS = 6
+#: Numbers written in groups, such as phone and bank account numbers, are one identifier of so many digits.
+GROUPS = re.compile(r"(?:\(|(?<![A-Za-z0-9@.+-]))(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z]{4})?|[0-9]++)(?:[\x20().-]{1,3}[0-9]++(?![A-Za-z0-9@]|:[0-9]))++")
+GROUPED_DIGITS = range(6, 35)
 ROUNDS = 3
 #: A pattern needs so many different identifiers, and a found identifier so much trust.
 LEAST_SEEDS = 5
@@ -66,6 +70,25 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def outside(found: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The ranges of ``found`` that overlap none of ``taken``, both by start."""
+    last, edges = 0, iter([*taken, (sys.maxsize, sys.maxsize)])
+    edge = next(edges)
+    for start, end in found:
+        while edge[1] <= start:
+            last, edge = max(last, edge[1]), next(edges)
+        if start >= last and end <= edge[0]:
+            yield start, end
+
+
+def possible_spans(text: str, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where identifiers of unknown form may lie outside the known ones: grouped numbers, then single words."""
+    runs = [(m.start() + (m[0][0] == "(" and ")" not in m[0]), m.end()) for m in GROUPS.finditer(text) if len(DIGIT.findall(m[0])) in GROUPED_DIGITS]
+    grouped = list(outside(runs, known))
+    words = ((m.start(), m.start() + len(m[0].rstrip(".!?"))) for m in UNKNOWN.finditer(text))
+    return grouped + [(a, b) for a, b in outside(words, sorted(known + grouped)) if b - a >= LEAST_SIGNS]
+
+
 def patterns(text: str, start: int, end: int) -> list[str]:
     """The word before a span, the two words before it, and the words on both sides."""
     before = text[max(0, start - 80):start].lower().split()[-2:]
@@ -92,15 +115,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in known])
                 own = [(k, a, b) for k, a, b in known]
                 if known or DIGIT.search(text) or "@" in text:
-                    taken = 0
-                    ends = iter([*known, (None, len(text) + 1, len(text) + 1)])
-                    edge = next(ends)
-                    for m in UNKNOWN.finditer(text):
-                        while edge[1] < m.end() and edge[2] <= m.start():
-                            taken, edge = max(taken, edge[2]), next(ends)
-                        end = m.start() + len(m[0].rstrip(".!?"))
-                        if m.start() >= taken and end <= edge[1] and end - m.start() >= LEAST_SIGNS:
-                            own.append((None, m.start(), end))
+                    own += [(None, a, b) for a, b in possible_spans(text, [(a, b) for _, a, b in known])]
                 places.append([{"kind": k, "start": a, "end": b, "name": text[a:b], "patterns": patterns(text, a, b)} for k, a, b in own])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(span)), pa.array(places, pa.list_(place))],
                                              ["doc_id", "known", "places"])

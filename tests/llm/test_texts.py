@@ -158,6 +158,16 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_numbers_in_groups_are_found_whole(spark):
+    # All numbers here are made up for the test.
+    known = [(i, f"please call me on +44 20 7946 {i:04} before noon") for i in range(12)]
+    grouped = ["020 7946 0958", "555 123 4567", "(017) 555-7713", "DE89 3704 0044 0532", "GB29 NWBK 6016 1331 9268 19", "555.123.4567"]
+    docs = spark.createDataFrame(known + [(20 + i, f"please call me on {g} before noon") for i, g in enumerate(grouped)], "doc_id long, text string")
+    hidden = {r.doc_id: r.text for r in personal_data.masked(docs, personal_data.find_personal_data(docs)).collect()}
+    assert set(hidden.values()) == {"please call me on [phone] before noon"}
+    assert personal_data.possible_spans("(555 123 4567) at 2021-03-04 12:30, 12 34", []) == [(1, 13), (18, 28)]
+
+
 def test_emails_equal_their_pattern():
     # Made-up strings of the signs that matter in an address.
     pick, pattern = random.Random(5), re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
