@@ -6,7 +6,9 @@
 2. Where a smallest hash occurs in runs that differ, the texts of these runs are compared with an
    enhanced suffix array. Its common-prefix intervals of 100 bytes or more are the repeats; an
    interval counts if its occurrences continue differently to the left, as all others lie within
-   one that does. Every occurrence but the earliest is removed.
+   one that does. Every occurrence but the earliest is removed. A smallest hash with very many such
+   runs, from a phrase in many surroundings, would fill one task; there the windows themselves are
+   grouped by their hashes, over all tasks.
 3. The removed ranges meet their documents again.
 """
 
@@ -21,13 +23,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planktide.llm.staging import staged
+from planktide.llm.staging import small_side, staged
 from planktide.llm.words import BYTE_VALUE, TextBlock, mix, prefix_hash, range_hash, text_blocks
 
 LENGTH = 100
 GRAM = 32
 RUNS_PER_TASK = 200_000
 RUNS_PER_FLUSH = 200_000
+#: Differing runs with one smallest hash that are compared in one task.
+MOST_COMPARED = 20_000
 #: Every byte takes part in a dozen arrays of 64-bit numbers, so texts are read in small blocks.
 BLOCK_BYTES = 1 << 17
 TEXTS_PER_BATCH = 1000
@@ -242,6 +246,27 @@ def compare_runs(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
     return contexts.groupBy("task").applyInArrow(compare, FOUND)
 
 
+def shared_windows(contexts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Windows of the texts of runs (doc_id, start, text) that occur earlier in another place, found by their hashes."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
+            for block in text_blocks(batch["text"], BLOCK_BYTES):
+                n = np.maximum(block.end - block.start - length + 1, 0)
+                inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                own = np.repeat(np.arange(len(n)), n)
+                at = block.start[own] + inside
+                hashes = range_hash(prefix_hash(BYTE_VALUE[block.data]), at, at + length)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[block.first + own]), pa.array(starts[block.first + own] + inside)],
+                                                 ["hash", "doc_id", "start"])
+
+    found = staged(contexts.mapInArrow(windows, "hash long, doc_id long, start long"))
+    place = F.struct("doc_id", "start")
+    first = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").select("hash", "first")
+    return found.join(first, "hash").filter(place > F.col("first")).select(
+        "doc_id", "start", F.lit(1).cast("long").alias("windows"), F.lit(None).cast("long").alias("least"))
+
+
 def packed_texts(docs: DataFrame) -> DataFrame:
     """doc_id and the compressed UTF-8 bytes of each text, to be sent between executors."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +295,7 @@ def cut_contexts(docs: DataFrame, runs: DataFrame, tasks: int, length: int = LEN
     return packed_texts(docs).join(wanted, "doc_id").mapInArrow(cut, "task long, doc_id long, start long, text binary")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, most_compared: int = MOST_COMPARED) -> DataFrame:
     """doc_id, text_bytes, kept (the remaining bytes) and ``spans``, the removed ranges, of every document.
 
     Texts are read as UTF-8 bytes, null as empty; texts under ``length`` bytes stay whole. Earlier means a
@@ -283,8 +308,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     tasks = max(16, math.ceil(size / 35 / RUNS_PER_TASK))
     found = staged(sort_runs(docs, tasks), TEXTS_PER_BATCH)
     open_runs = found.filter("least is not null")
+    often = staged(open_runs.groupBy("least").count().filter(F.col("count") > most_compared).select("least"))
+    settled = found.filter("least is null")
+    if not often.isEmpty():
+        crowded = open_runs.join(small_side(often), "least", "left_semi")
+        settled = settled.unionByName(staged(shared_windows(cut_contexts(docs, crowded, tasks, length), length), TEXTS_PER_BATCH))
+        open_runs = open_runs.join(small_side(often), "least", "left_anti")
     compared = staged(compare_runs(cut_contexts(docs, open_runs, tasks, length), length), TEXTS_PER_BATCH)
-    ranges = found.filter("least is null").unionByName(compared).groupBy("doc_id").agg(
+    ranges = settled.unionByName(compared).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,6 +60,29 @@ def test_repeats_equal_a_search_of_every_window(docs, rows, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_a_phrase_in_many_surroundings_is_not_compared_in_one_task(spark, monkeypatch):
+    pick, phrase = random.Random(8), "".join(random.Random(9).choices("abcdefgh ", k=130))
+    texts = ["".join(pick.choices("mnopqrst ", k=90)) + phrase + "".join(pick.choices("mnopqrst ", k=90)) for _ in range(200)]
+    compare, sizes = repeats.compare_runs, []
+
+    def counted(contexts, length):
+        sizes.append(contexts.count())
+        return compare(contexts, length)
+
+    monkeypatch.setattr(repeats, "compare_runs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs, most_compared=20).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        cut = np.zeros(len(text), bool)
+        for p in range(len(text) - 99):
+            if text[p:p + 100] in seen:
+                cut[p:p + 100] = True
+            seen.add(text[p:p + 100])
+        assert got[i] == "".join(c for c, gone in zip(text, cut) if not gone)
+    assert sizes[0] < 200
+
+
 def test_maximal_repeats_have_all_occurrences():
     data, order, common = repeats.suffix_array([b"xabcdey", b"zabcdew", b"qabcdy"])
     found = {(size, tuple(sorted(at.tolist()))) for size, at in repeats.maximal_repeats(data, order, common, 4)}
