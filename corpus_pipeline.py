@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one written table per stage.
 
 Each stage takes the session, the table the stage before it left, and the folder of the input
-tables. All but the last return documents with the columns they came with.
+tables. All but the last return documents with the columns they came with. Rows are told apart by
+a number each stage writes, so a missing or repeated doc_id neither loses nor mixes up documents.
 """
 
 from __future__ import annotations
@@ -19,6 +20,17 @@ from planktide.llm.tokens import tokenizer_file
 
 #: Below this probability of their best language, texts count as being in none of the known ones.
 LEAST_LANGUAGE_SCORE = 0.5
+ROW = "stage_row_number"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number of its own in every row."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows with the row number as their doc_id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,20 +40,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near duplicates."""
-    extra = staged(near_duplicates(docs).filter("doc_id <> class_id").select("doc_id"))
-    return docs.join(small_side(extra), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest doc_id of each class of near duplicates, one without only if all are."""
+    rows = numbered(docs)
+    alike = near_duplicates(by_row(rows)).filter("n_links > 0").select(F.col("doc_id").alias(ROW), "class_id")
+    alike = staged(alike.join(rows.select(ROW, "doc_id"), ROW))
+    first = staged(alike.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("first")))
+    extra = staged(alike.join(small_side(first), "class_id").filter(F.col(ROW) != F.col("first")).select(ROW))
+    return rows.join(small_side(extra), ROW, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return masked(docs, find_personal_data(docs))
+    rows = numbered(docs)
+    return masked(rows, find_personal_data(by_row(rows)), ROW).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = numbered(docs)
+    copies = mix_sources(rows, key=ROW).filter("copies > 0").select(ROW, "copies")
+    repeated = rows.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
 

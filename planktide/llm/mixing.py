@@ -98,15 +98,18 @@ def _fly(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(chance=moved)
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES,
+                key: str | None = None) -> DataFrame:
     """How often the mix takes each document: doc_id, source, size, source_size, target and copies.
 
     ``docs`` has doc_id, source and text; other columns are ignored. Size is the number of words,
     0 for null and empty texts. Null is a source of its own. Rows that share a doc_id are
-    documents of their own. The same rows always give the same mix.
+    documents of their own; a column of ``docs`` named by ``key`` is returned too, to tell them apart.
+    The same rows always give the same mix.
     """
+    kept = [key] if key else []
     sized = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *kept))
     targets = staged(source_targets(sized, weights, share, most)).withColumnRenamed("source", "of")
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     now = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("whole", F.floor(each + 1e-12)).withColumn(
@@ -124,7 +127,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
         now = rest.withColumn("blocks", F.ceil(2 * F.col("blocks") / BLOCK_ROWS)).withColumn("mix", F.xxhash64("mix"))
     for other in done:
         now = now.unionByName(other)
-    return now.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
+    return now.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies"), *kept)
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:

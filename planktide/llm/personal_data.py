@@ -161,10 +161,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", "known", F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
 
-def masked(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def masked(docs: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` with every span of its text replaced by the span's kind in brackets.
 
-    Joined by doc_id; documents without spans, or not in ``spans``, stay as they are.
+    The doc_id of ``spans`` is looked up in the column ``key`` of ``docs``, which must be there and differ in
+    every row. Documents without spans, or not in ``spans``, stay as they are.
     """
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +184,7 @@ def masked(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     columns = docs.columns
     some = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("masked_id"), "spans").dropDuplicates(["masked_id"])
-    joined = docs.join(some, F.col("doc_id") == F.col("masked_id"), "left").select(*docs.columns, "spans")
+    joined = docs.join(some, F.col(key) == F.col("masked_id"), "left").select(*docs.columns, "spans")
     return joined.mapInArrow(mask, docs.schema)
 
 
