@@ -42,14 +42,17 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = PIV
 
     ``vectors`` has vec_id and vector (longs); ``is_query`` is the SQL condition on vec_id that marks
     queries. A query's own row is no candidate. Equal scores go to the smaller vec_id. Vectors of
-    another length than the first pivot's take no part. An empty table gives an empty result.
+    another length than most take no part; of equally frequent lengths the longer one counts. An empty
+    table gives an empty result.
     """
     vectors = staged(vectors)
-    chosen = [r["vector"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
-    if not chosen:
+    usual = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if not usual:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width = len(chosen[0])
-    centres = np.unique(np.array([v for v in chosen if len(v) == width], float), axis=0)
+    width = usual["width"]
+    vectors = vectors.filter(F.size("vector") == width)
+    chosen = [r["vector"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
+    centres = np.unique(np.array(chosen, float), axis=0)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +63,7 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = PIV
                 [batch["vec_id"], pa.array(cell), pa.array(np.sqrt(np.maximum(0, away[np.arange(len(cell)), cell]))), pa.array([v.tobytes() for v in flat], pa.binary())],
                 ["vec_id", "cell", "away", "packed"])
 
-    grouped = staged(vectors.filter(F.size("vector") == width).mapInArrow(group, "vec_id long, cell long, away double, packed binary"))
+    grouped = staged(vectors.mapInArrow(group, "vec_id long, cell long, away double, packed binary"))
     cells = grouped.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).orderBy("cell").toPandas()
     centre, radius, size = centres[cells["cell"]], cells["radius"].to_numpy() + 1e-3, cells["n"].to_numpy()
     queries = grouped.filter(is_query)

@@ -1,6 +1,7 @@
 """Vector search against a full comparison, with ties, copies and unusable vectors."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from planktide.llm.vector_search import top_matches, whole_vectors
 
@@ -22,3 +23,10 @@ def test_top_matches_equal_a_full_comparison(spark):
     few = top_matches(whole_vectors(rows.filter("vec_id < 3 or vec_id >= 500")), "vec_id % 50 = 0").collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert top_matches(whole_vectors(rows.limit(0)), "vec_id % 50 = 0").count() == 0
+
+
+def test_stray_short_vectors_do_not_displace_the_others(spark):
+    ids = spark.range(100).orderBy(F.xxhash64("id")).limit(4).toPandas()["id"].tolist()
+    rows = [(ids[0], [1.0])] + [(i, [1.0, float(i), 0.5]) for i in ids[1:]]
+    got = top_matches(whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), f"vec_id = {ids[1]}").collect()
+    assert sorted(r.vec_id for r in got) == sorted(ids[2:])
