@@ -35,7 +35,10 @@ def staged(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
     ``batch_rows`` sets how many rows go to a Python worker at once while this table is written,
     for rows so long that the session's usual number of them takes much memory.
     """
-    path = f"{shared_folder(df.sparkSession)}/llm-stages/{uuid.uuid4().hex}"
+    return _written(df, f"{shared_folder(df.sparkSession)}/llm-stages/{uuid.uuid4().hex}", batch_rows)
+
+
+def _written(df: DataFrame, path: str, batch_rows: int | None) -> DataFrame:
     conf = df.sparkSession.conf
     usual = conf.get(BATCH_ROWS)
     conf.set(BATCH_ROWS, str(batch_rows or usual))
@@ -46,6 +49,28 @@ def staged(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables of one computation in the shared folder, removed once nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/llm-stages/{uuid.uuid4().hex}"
+        self._tables: list[str] = []
+
+    def write(self, df: DataFrame, batch_rows: int | None = None) -> DataFrame:
+        """As ``staged``, for a table that ``drop`` may remove later."""
+        path = f"{self._folder}/{len(self._tables)}-{uuid.uuid4().hex}"
+        self._tables.append(path)
+        return _written(df, path, batch_rows)
+
+    def drop(self, keep: int = 0) -> None:
+        """Remove the tables written so far, apart from the last ``keep``."""
+        done, self._tables = self._tables[:len(self._tables) - keep], self._tables[len(self._tables) - keep:]
+        for path in done:
+            place = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def small_side(df: DataFrame, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
     """``df`` for a join with far wider rows: sent to every executor if counted small enough.
 
