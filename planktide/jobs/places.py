@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from planktide.functions import clock, geo
 from planktide.operators import samples as sm
-from planktide.operators.ordering import with_previous
+from planktide.operators.ordering import nearest_known, with_previous
 from planktide.operators.sinks import cut_lineage
 from planktide.sources import tables as tb
 
@@ -143,3 +143,37 @@ def tow_segment_distances(spark: SparkSession, root: str) -> DataFrame:
     km = geo.haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     minutes = (F.unix_micros("sampledateutc") - F.unix_micros("prev_sampledateutc")) / 60_000_000
     return p.select("sample", "trip_code", F.col("prev_sample"), km.alias("km"), minutes.cast("double").alias("minutes"))
+
+
+def interpolate_tows(samples: DataFrame) -> DataFrame:
+    """Tow samples with missing coordinates and times filled from the nearest segments on both sides.
+
+    ``samples`` has the columns of the tow samples and segment_no. Each value is interpolated on its own
+    along the segment numbers, between measured values only; nothing is extended beyond a tow's ends.
+    """
+    known = samples.withColumn("micros", F.unix_micros("sampledateutc"))
+    near = nearest_known(known, "trip_code", "segment_no", "sample", {"latitude": "lat", "longitude": "lon", "micros": "time"})
+
+    def sides(p: str):
+        """Values below and above, the distance to the lower one and that between both."""
+        below, above = F.col(f"{p}_below"), F.col(f"{p}_above")
+        return below["value"], above["value"], F.col("segment_no") - below["at"], above["at"] - below["at"]
+
+    def between(column: str, p: str):
+        low, high, at, span = sides(p)
+        return F.coalesce(F.col(column), low + (high - low) * at / span)
+
+    # Whole numbers throughout: the exact time is a fraction of microseconds, and rounding it could pass a full second.
+    low, high, at, span = (v.cast("decimal(20,0)") for v in sides("time"))
+    exact, second = low * span + (high - low) * at, span * F.lit(1_000_000).cast("decimal(7,0)")
+    seconds = ((exact - F.pmod(exact, second)) / second).cast("long")
+    return near.select(
+        "sample", "trip_code", "segment_no", between("latitude", "lat").alias("Latitude"), between("longitude", "lon").alias("Longitude"),
+        F.coalesce("sampledateutc", F.timestamp_seconds(seconds)).alias("SampleDateUTC"),
+        ((F.col("latitude").isNull() & between("latitude", "lat").isNotNull()) | (F.col("longitude").isNull() & between("longitude", "lon").isNotNull())).alias("position_filled"),
+        (F.col("micros").isNull() & seconds.isNotNull()).alias("time_filled"))
+
+
+def fill_tow_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Tow samples with missing positions and times filled from neighbouring segments, so that they can be mapped."""
+    return interpolate_tows(tb.read_table(spark, root, "tow_samples").join(tb.read_table(spark, root, "tow_segments"), "sample", "left"))

@@ -11,13 +11,15 @@ partition, so their table is small by construction.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planktide.operators.sinks import cut_lineage
 
+# Positions in a row that ``nearest_known`` looks through in one task.
+RUN = 1000
 # monotonically_increasing_id puts the partition index in the upper 31 bits.
 _PARTITION_SHIFT = 33
 
@@ -53,3 +55,31 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], car
                    *[F.when(same, F.col(f"_pc_{i}")).alias(f"{prefix}{c}") for i, c in enumerate(carry)])
     return out
 
+
+
+def nearest_known(df: DataFrame, group: str, position: str, tie: str, values: Mapping[str, str], run: int = RUN) -> DataFrame:
+    """Add the nearest known values at a lower and at a higher position of the group, for each of ``values``.
+
+    ``values`` maps columns to prefixes. ``<prefix>_below`` and ``<prefix>_above`` are structs with at, the
+    position, and value; they are null if no such row has a value, or the row itself has no group or
+    position. Of rows at one position the one with the smallest ``tie`` serves. Positions are whole numbers.
+
+    Each group is cut into runs of ``run`` positions. What a run cannot see of the others comes from a
+    table with one row a run, so a group with a large share of all rows is spread over many tasks.
+    """
+    rows = df.withColumn("_run", F.floor(F.col(position) / run))
+    keys, earlier = [group, "_run"], (Window.unboundedPreceding, -1)
+    placed = F.col(group).isNotNull() & F.col(position).isNotNull()
+    ends, carried, here, near = [], [], {}, {}
+    up, down = (Window.partitionBy(group).orderBy(o).rowsBetween(*earlier) for o in (F.col("_run"), F.desc("_run")))
+    rising, falling = (Window.partitionBy(*keys).orderBy(o).rangeBetween(*earlier) for o in (F.col(position), F.desc(position)))
+    for column, p in values.items():
+        known = placed & F.col(column).isNotNull()
+        point = F.when(known, F.struct(F.col(position).alias("at"), F.col(tie).alias("tie"), F.col(column).alias("value")))
+        ends += [F.min(point).alias(f"_{p}_first"), F.min_by(point, F.when(known, F.struct(-F.col(position), F.col(tie)))).alias(f"_{p}_last")]
+        carried += [F.last(f"_{p}_last", True).over(up).alias(f"_{p}_far_below"), F.last(f"_{p}_first", True).over(down).alias(f"_{p}_far_above")]
+        here[f"_{p}"] = F.min(point).over(Window.partitionBy(*keys, position))
+        for side, window in (("below", rising), ("above", falling)):
+            near[f"{p}_{side}"] = F.when(placed, F.coalesce(F.last(f"_{p}", True).over(window), F.col(f"_{p}_far_{side}")))
+    runs = rows.filter(placed).groupBy(*keys).agg(*ends).select(*keys, *carried)
+    return rows.join(runs, keys, "left").withColumns(here).select(*df.columns, *[c.alias(n) for n, c in near.items()])

@@ -57,7 +57,9 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
     path = f"{table_root(spark)}/{name}/{uuid.uuid4().hex}"
     write_table(df, path, partition_by)
     _switch(spark, name, path)
-    return spark.read.parquet(path).select(*df.columns)
+    written = spark.read.parquet(path)
+    # Partition columns come last when read back.
+    return written.select(*df.columns) if partition_by else written
 
 
 def _switch(spark: SparkSession, name: str, path: str) -> None:
@@ -72,20 +74,21 @@ def current_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(notes.agg(F.max_by("path", "written")).first()[0])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used for intermediates that several later steps read (each step then reads the
     written table instead of recomputing it) and by iterative plans to keep their
     lineage short. The table survives the loss of the executors that computed it.
     Each call writes a folder of its own under ``<checkpoint dir>/planktide-stages``.
-    Without a checkpoint folder on the session, the plan is returned as it is.
+    Without a checkpoint folder on the session, the plan is returned as it is. ``partition_by`` names
+    columns by whose values later steps read only a part of the table.
     """
     ck = _checkpoint_dir(df.sparkSession)
     if not ck:
         return df
     path = f"{ck.rstrip('/')}/planktide-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
 
 

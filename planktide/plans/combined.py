@@ -6,7 +6,7 @@ matrix is built per survey: a taxon a survey never looks for is not an absence t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,3 +84,57 @@ def pivot_survey(long: DataFrame, project: int, taxon: str, value: str,
     return j.select(*[F.col(f"s.{c}").alias(c) for c in sample],
                     *[F.when(F.col("w._has").isNull(), F.lit(0.0)).otherwise(F.col(f"w.`{c}`")).alias(c)
                       for c in tcols])
+
+
+def wide_cells(long: DataFrame) -> DataFrame:
+    """Every survey's events and the taxa recorded there: survey, kingdom, ProjectNumber, event, taxon, value.
+
+    ``long`` is the view of ``abundance_long``. value is the largest of a taxon at the event, negative if
+    it was not yet counted or has no value at all. An event also has a row without a taxon if one of
+    its rows has no real one, so that no event is lost. survey is a text that tells surveys apart.
+    """
+    real = F.when(F.col("taxon") != NO_TAXA, F.col("taxon"))
+    survey = F.concat_ws("_", "kingdom", F.coalesce(F.col("ProjectNumber").cast("string"), F.lit("none")))
+    return long.groupBy(survey.alias("survey"), "kingdom", "ProjectNumber", *EVENT, real.alias("taxon")).agg(F.coalesce(F.max("value"), F.lit(-1.0)).alias("value"))
+
+
+def describe_columns(cells: DataFrame) -> DataFrame:
+    """What the column of each taxon holds in its survey's wide table: cells above 0, equal to 0 and null, and their total."""
+    survey = ["survey", "kingdom", "ProjectNumber"]
+    events = cells.select(*survey, *EVENT).distinct().groupBy("survey").agg(F.count("*").alias("n_events"))
+    v = F.col("value")
+    taxa = cells.filter("taxon is not null").groupBy(*survey, "taxon").agg(
+        F.count(F.when(v > 0, 1)).alias("n_positive"), F.count(F.when(v < 0, 1)).alias("n_null"), F.coalesce(F.sum(F.when(v >= 0, v)), F.lit(0.0)).alias("total"))
+    return taxa.join(events, "survey").select(*survey, "taxon", "n_events", "n_positive", (F.col("n_events") - F.col("n_positive") - F.col("n_null")).alias("n_zero"), "n_null", "total")
+
+
+def column_names(taxa: Sequence[str], taken: Sequence[str] = EVENT) -> dict[str, str]:
+    """A column name for each taxon: its own, or with a number where another column's differs at most in case."""
+    used, names = {t.lower() for t in taken}, {}
+    for taxon in sorted(taxa):
+        name, n = taxon, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{taxon} ({n})"
+        used.add(name.lower())
+        names[taxon] = name
+    return names
+
+
+def wide_table(cells: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """One survey's ``cells`` as one row per event and one column per taxon, named by ``names``.
+
+    A cell is 0 where the event has no row of the taxon and null where it was not yet counted. Each
+    event gathers its own few taxa by column number and is laid out as one array, whose elements become
+    the columns, so the work and the plan stay small with thousands of taxa.
+    """
+    numbered = cells.sparkSession.createDataFrame([(taxon, i) for i, taxon in enumerate(names)], "taxon string, no int")
+    found = cells.join(F.broadcast(numbered), "taxon", "left").groupBy(*EVENT).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("no").isNotNull(), F.struct("no", "value")))).alias("found"))
+    value = lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0.0))
+    row = found.select(*EVENT, F.transform(F.sequence(F.lit(0), F.lit(max(len(names) - 1, 0))), lambda i: F.when(value(i) >= 0, value(i))).alias("v"))
+    if not names:
+        return row.select(*EVENT)
+    # One text for all columns: Spark parses it at once, where a call for each column would take seconds.
+    columns = ", ".join(f"v[{i}] AS `{name.replace('`', '``')}`" for i, name in enumerate(names.values()))
+    return row.select(*EVENT, F.expr(f"struct({columns})").alias("columns")).select(*EVENT, "columns.*")

@@ -50,6 +50,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("update_id", T.LongType()), ("delivered_utc", TS), ("withdrawn", T.BooleanType()), ("trip_code", S), ("sampletype", S),
         ("projectname", S), ("stationname", S), ("stationcode", S), ("latitude", D), ("longitude", D), ("sampledatelocal", NTZ),
         ("biomass_mgm3", D)),
+    "phyto_csv_exports": _schema(("file_name", S), ("content", S)),
+    "ocean_grid": _schema(("month", DT), ("latitude", D), ("longitude", D), ("sst_c", D), ("salinity_psu", D), ("chl_mgm3", D)),
     "tow_segments": _schema(("sample", S), ("segment_no", I)),
     "zone_boxes": _schema(("lat_min", D), ("lat_max", D), ("lon_min", D), ("lon_max", D), ("tz", S)),
     "zone_boxes_fine": _schema(("lat_min", D), ("lat_max", D), ("lon_min", D), ("lon_max", D), ("tz", S)),

@@ -13,7 +13,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("station_trips", "station_trip_updates", "tow_samples", "station_phyto_counts", "tow_phyto_counts", "station_zoo_counts",
+RAW_TABLES = ("station_trips", "station_trip_updates", "tow_samples", "tow_segments", "phyto_csv_exports", "ocean_grid", "station_phyto_counts", "tow_phyto_counts", "station_zoo_counts",
               "tow_zoo_counts", "taxon_changelog", "daily_phyto_flat", "phyto_flat", "zoo_flat", "zone_boxes", "zone_boxes_fine")
 
 
