@@ -301,13 +301,20 @@ def taxon_first_record_lag(spark: SparkSession, root: str) -> DataFrame:
 def current_station_trips(spark: SparkSession, root: str) -> DataFrame:
     """Station trips after all delivered updates, written as a table the survey jobs can read instead.
 
+    To let survey jobs read them, set ``planktide.input.table.station_trips`` on the session to
+    ``current_path(spark, "current_station_trips")``.
+    """
+    return publish(spark, corrected_trips(tb.read_table(spark, root, "station_trips"), tb.read_table(spark, root, "station_trip_updates")), "current_station_trips")
+
+
+def corrected_trips(trips: DataFrame, updates: DataFrame) -> DataFrame:
+    """``trips`` after ``updates``, in the columns of ``trips``.
+
     The latest update of a trip replaces all of its rows, or removes them if it withdraws the trip.
     The result depends on neither the updates' order nor how often they are applied.
     """
-    trips = tb.read_table(spark, root, "station_trips")
-    updates = tb.read_table(spark, root, "station_trip_updates")
     latest = updates.groupBy("trip_code").agg(F.max_by(F.struct("withdrawn", *[c for c in trips.columns if c != "trip_code"]),
                                                       F.struct("delivered_utc", "update_id")).alias("u"))
     kept = trips.join(latest.select("trip_code"), "trip_code", "left_anti").select(*trips.columns)
     changed = latest.filter(~F.col("u.withdrawn")).select("trip_code", "u.*").select(*trips.columns)
-    return publish(spark, kept.unionByName(changed), "current_station_trips")
+    return kept.unionByName(changed)

@@ -24,7 +24,7 @@ ZOO_ALL_INPUTS = ("station_trips", "station_zoo_counts", "tow_samples", "tow_zoo
 
 
 def _inputs(spark: SparkSession, root: str, names: tuple[str, ...]) -> list[str]:
-    return [tb.table_path(root, n, tb.input_format(spark)) for n in names]
+    return [tb.table_source(spark, root, n) for n in names]
 
 
 def phyto_station_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -67,15 +67,19 @@ def assign_time_zone(df: DataFrame, zones: DataFrame, lat: str = "Latitude", lon
     return j.select(*[F.col(c) for c in df.columns if c not in extra], *extra)
 
 
+def usable_station_trips(trips: DataFrame, flag: str) -> DataFrame:
+    """Trips of the station projects that carry ``flag`` samples and have coordinates and a local time."""
+    s = filter_projects(filter_sample_type(trips, flag))
+    return require_values(s, ["Latitude", "Longitude", "SampleDateLocal"])
+
+
 def station_samples(trips: DataFrame, zones: DataFrame, flag: str) -> DataFrame:
     """Station trips carrying ``flag`` samples, with local date parts, zone and UTC time.
 
     ``trips`` uses the shared names (see ``conform_station_trips``). Trips must
     belong to a station project and have coordinates and a local time.
     """
-    s = filter_projects(filter_sample_type(trips, flag))
-    s = require_values(s, ["Latitude", "Longitude", "SampleDateLocal"])
-    s = s.withColumns(clock.date_parts("SampleDateLocal"))
+    s = usable_station_trips(trips, flag).withColumns(clock.date_parts("SampleDateLocal"))
     s = assign_time_zone(s, zones)
     return s.withColumn("SampleDateUTC", clock.local_to_utc("SampleDateLocal", "tz"))
 

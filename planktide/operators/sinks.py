@@ -68,10 +68,23 @@ def _switch(spark: SparkSession, name: str, path: str) -> None:
     note.coalesce(1).write.mode("append").parquet(f"{table_root(spark)}/_current/{name}")
 
 
+def current_path(spark: SparkSession, name: str) -> str:
+    """Folder of the current version of a published table."""
+    notes = spark.read.parquet(f"{table_root(spark)}/_current/{name}")
+    return notes.agg(F.max_by("path", "written")).first()[0]
+
+
 def current_table(spark: SparkSession, name: str) -> DataFrame:
     """The current version of a published table."""
-    notes = spark.read.parquet(f"{table_root(spark)}/_current/{name}")
-    return spark.read.parquet(notes.agg(F.max_by("path", "written")).first()[0])
+    return spark.read.parquet(current_path(spark, name))
+
+
+def published(spark: SparkSession, name: str) -> bool:
+    """Has table ``name`` been published?"""
+    try:
+        return not spark.read.parquet(f"{table_root(spark)}/_current/{name}").isEmpty()
+    except AnalysisException:
+        return False
 
 
 def cut_lineage(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:

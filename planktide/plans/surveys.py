@@ -152,23 +152,32 @@ def tracked_start_dates(cfg: SurveyConfig, totals: DataFrame) -> DataFrame:
     return ab.first_row_per_taxon(totals, cfg.key, "Binomial", order=order)
 
 
-def tracked_event_totals(cfg: SurveyConfig, totals: DataFrame, samples: DataFrame) -> DataFrame:
+def start_dates_from_counts(cfg: SurveyConfig, obs: DataFrame, log: DataFrame) -> DataFrame:
+    """As ``tracked_start_dates``, straight from a survey's raw counts, without totalling them first."""
+    lookup = "Binomial" if cfg.start_date_by_binomial else "TaxonName"
+    named = _group_filter(cfg, obs).withColumn("Binomial", text.binomial("Genus", "Species"))
+    tracked = tx.filter_species_level(tx.tracked_observations(named, tx.changed_names(log)), cfg.tracked_patterns)
+    return tracked_start_dates(cfg, tx.attach_start_dates(tracked, log, on=lookup))
+
+
+def tracked_event_totals(cfg: SurveyConfig, totals: DataFrame, samples: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Tracked branch: observed totals and not-counted sentinels, summed per event."""
-    firsts = tracked_start_dates(cfg, totals)
+    firsts = tracked_start_dates(cfg, totals) if firsts is None else firsts
     rows = ab.backfill_not_counted(samples, totals, firsts, cfg.key, "Binomial", _clock(cfg),
                                    cfg.value, group=cfg.group)
     return ab.total_by_event(rows, cfg.event_keys + cfg.taxon_cols, cfg.value)
 
 
-def survey_abundance(cfg: SurveyConfig, samples: DataFrame, obs: DataFrame, log: DataFrame) -> DataFrame:
+def survey_abundance(cfg: SurveyConfig, samples: DataFrame, obs: DataFrame, log: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Long-form abundance of one survey (without empty-sample markers).
 
     ``samples`` are prepared samples (``station_samples`` / ``tow_samples``),
-    ``obs`` conformed raw counts, ``log`` the survey's conformed change log.
+    ``obs`` conformed raw counts, ``log`` the survey's conformed change log. ``firsts`` gives the start
+    dates of tracked taxa if ``obs`` is only a part of the counts.
     """
     stable, tracked = sample_totals(cfg, obs, log)
     s_tot = stable_totals(cfg, stable, samples)
-    t_tot = tracked_event_totals(cfg, tracked, samples)
+    t_tot = tracked_event_totals(cfg, tracked, samples, firsts)
     both = s_tot.unionByName(t_tot)
     best = ab.resolve_duplicates(both, cfg.final_keys + cfg.taxon_cols, cfg.value)
     if cfg.per_litre:
@@ -223,3 +232,27 @@ def zoo_tow(tows: DataFrame, obs: DataFrame, log: DataFrame) -> DataFrame:
     samples = sm.tow_samples(tows, "Z")
     main = survey_abundance(ZOO_TOW, samples, obs, log)
     return main.unionByName(zoo_empty_event_markers(samples, obs))
+
+
+def refresh_station_survey(cfg: SurveyConfig, written: DataFrame, before: DataFrame, after: DataFrame, obs: DataFrame, log: DataFrame,
+                           zones: DataFrame) -> DataFrame:
+    """A station survey's table brought from the trips it was ``written`` with, ``before``, to the trips ``after``.
+
+    Both trips tables are conformed. Rows depend on their own sampling event only, so those of events
+    that no changed trip had or has are taken over. The others are computed anew from the trips and
+    counts of these events alone. Counts without a sample have no event; their rows are always renewed,
+    as trips may have been withdrawn or found. Start dates of tracked taxa depend on counts, not on trips.
+    """
+    changes = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
+    changed = changes.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0").drop("_n")
+    events = cut_lineage(sm.station_samples(changed, zones, cfg.flag).select(*EVENT).distinct())
+    there = after.join(events.select("Latitude", "Longitude").distinct(), ["Latitude", "Longitude"], "left_semi").select(*after.columns)
+    samples = cut_lineage(sm.station_samples(there, zones, cfg.flag).join(events, list(EVENT), "left_semi"))
+    # Counts of these samples, and those of no sample at all.
+    affected = samples.select(cfg.key).distinct().withColumn("_affected", F.lit(True))
+    known = sm.usable_station_trips(after, cfg.flag).select(cfg.key).distinct().join(affected, cfg.key, "left")
+    known = known.select(F.col(cfg.key).alias("_key"), F.coalesce("_affected", F.lit(False)).alias("_affected"))
+    part = obs.join(known, F.col(cfg.key) == F.col("_key"), "left").filter(F.coalesce("_affected", F.lit(True))).select(*obs.columns)
+    renewed = survey_abundance(cfg, samples, part, log, start_dates_from_counts(cfg, obs, log))
+    kept = written.filter(F.col("Latitude").isNotNull()).join(events, list(EVENT), "left_anti")
+    return kept.select(*written.columns).unionByName(renewed)

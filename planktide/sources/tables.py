@@ -18,6 +18,8 @@ from planktide.sources.csv import read_survey_csv
 #: Session settings: ``csv`` reads ``<table>.csv`` instead of ``<table>.parquet``; ``true`` lets quoted fields hold line breaks.
 INPUT_FORMAT = "planktide.input.format"
 INPUT_LINE_BREAKS = "planktide.input.lineBreaks"
+#: Session settings ``planktide.input.table.<name>``: a Parquet table to read in place of one raw table.
+INPUT_TABLE = "planktide.input.table."
 
 S, D, TS, NTZ, DT, I = (T.StringType(), T.DoubleType(), T.TimestampType(),
                         T.TimestampNTZType(), T.DateType(), T.IntegerType())
@@ -76,14 +78,18 @@ def table_path(root: str, name: str, kind: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{kind}"
 
 
+def table_source(spark: SparkSession, root: str, name: str) -> str:
+    """Where a raw table is read from: the table the session names for it, else its own file below ``root``."""
+    return spark.conf.get(INPUT_TABLE + name, None) or table_path(root, name, input_format(spark))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root`` with its declared schema.
+    """Read one raw table from ``root`` with its declared schema, or the table that the session names instead.
 
     From CSV, columns are found by header name in any letter case, and fields that do not fit their type are null.
     """
-    kind = input_format(spark)
-    path = table_path(root, name, kind)
-    if kind == "csv":
+    path = table_source(spark, root, name)
+    if input_format(spark) == "csv" and not spark.conf.get(INPUT_TABLE + name, None):
         types = {f.name: f.dataType for f in SCHEMAS[name]}
         rows = read_survey_csv(spark, path, types, spark.conf.get(INPUT_LINE_BREAKS, "false") == "true")
         return rows.select(*[F.col(c).alias(c) for c in types])
