@@ -210,26 +210,26 @@ def zoo_empty_event_markers(samples: DataFrame, obs: DataFrame, project: int = T
 
 def phyto_station(trips: DataFrame, obs: DataFrame, log: DataFrame, zones: DataFrame) -> DataFrame:
     """Station phytoplankton abundance (``trips``: conformed station trips)."""
-    samples = sm.station_samples(trips, zones, "P")
+    samples = cut_lineage(sm.station_samples(trips, zones, "P"))
     return survey_abundance(PHYTO_STATION, samples, obs, log)
 
 
 def phyto_tow(tows: DataFrame, obs: DataFrame, log: DataFrame) -> DataFrame:
     """Tow phytoplankton abundance per litre, with ``No taxa`` markers for empty samples."""
-    samples = sm.tow_samples(tows, "P")
+    samples = cut_lineage(sm.tow_samples(tows, "P"))
     main = survey_abundance(PHYTO_TOW, samples, obs, log)
     return main.unionByName(phyto_empty_sample_markers(samples, obs))
 
 
 def zoo_station(trips: DataFrame, obs: DataFrame, log: DataFrame, zones: DataFrame) -> DataFrame:
     """Station zooplankton abundance (``trips``: conformed station trips)."""
-    samples = sm.station_samples(trips, zones, "Z")
+    samples = cut_lineage(sm.station_samples(trips, zones, "Z"))
     return survey_abundance(ZOO_STATION, samples, obs, log)
 
 
 def zoo_tow(tows: DataFrame, obs: DataFrame, log: DataFrame) -> DataFrame:
     """Tow zooplankton abundance, with ``No taxa`` markers for empty sampling events."""
-    samples = sm.tow_samples(tows, "Z")
+    samples = cut_lineage(sm.tow_samples(tows, "Z"))
     main = survey_abundance(ZOO_TOW, samples, obs, log)
     return main.unionByName(zoo_empty_event_markers(samples, obs))
 

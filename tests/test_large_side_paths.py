@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from planktide.operators import abundance as ab
+from planktide.operators import samples as sm
 from tests import sqlcheck
 
 
@@ -51,3 +52,18 @@ def test_derived_table_is_built_once_per_input_version(spark, table_dir, tmp_pat
     spark.createDataFrame([(10,)], "v int").write.mode("append").parquet(src)
     assert derived_table(spark, "total", [src], build).first().total == 13
     assert len(builds) == 2
+
+
+def test_crowded_zone_cells_are_spread_over_tasks(spark):
+    """A third of all points lie in one cell; with too many boxes to broadcast, parts of it go to different tasks."""
+    points = spark.createDataFrame([(i, 10.5 if i % 3 else -33.9, 100.0 + i % 60 if i % 3 else 151.2) for i in range(3000)] + [(-1, None, 1.0)],
+                                   "id int, Latitude double, Longitude double")
+    boxes = [(-34.0, -33.5, 151.0, 151.5, "Australia/Sydney"), (-34.0, -33.0, 151.5, 152.0, "Etc/GMT-10")] + [(10.0, 11.0, float(x), x + 1.0, f"Etc/GMT-{x % 10}") for x in range(100, 150)]
+    zones = spark.createDataFrame(boxes, "lat_min double, lat_max double, lon_min double, lon_max double, tz string")
+    small = sm.assign_time_zone(points, zones, flag="in_box")
+    large = sm.assign_time_zone(points, zones, flag="in_box", max_broadcast=0, together=100)
+    assert sqlcheck.spark_bag(small) == sqlcheck.spark_bag(large) and small.count() == 3001
+    spread, copied = sm.spread_crowded_cells(points.withColumns({"_plat": F.floor("Latitude"), "_plon": F.floor("Longitude")}), sm.zone_cells(zones), 100)
+    sizes = [r["count"] for r in spread.filter("_plat = -34").groupBy("_part").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+    assert copied.filter("_zlat = -34").count() == 20 and copied.filter("_zlat = 10").count() == 50

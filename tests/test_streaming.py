@@ -47,6 +47,26 @@ def test_running_totals_survive_restart(spark, table_dir, split, tmp_path):
         FROM tow_phyto_counts GROUP BY 1, 2""")
 
 
+def test_totals_are_the_same_after_merging(spark, table_dir, split, tmp_path):
+    root, src = split
+    folder, first, second = src["tow_phyto_counts"]
+    table, ck = str(tmp_path / "totals"), str(tmp_path / "totals_ck")
+    want = "SELECT sample, NULLIF(TRIM(taxon_name), '') AS taxon_name, COALESCE(sum(phyto_abundance_m3), 0.0) AS total, count(*) AS n_rows FROM tow_phyto_counts GROUP BY 1, 2"
+    for i, part in enumerate([*first.randomSplit([1.0] * 3, 1), *second.randomSplit([1.0] * 2, 1)]):
+        _arrive(part, folder, f"part{i}")
+    streams.start_tow_phyto_totals(spark, f"{folder}/*", table, ck, merge_every=2, files_per_batch=1).awaitTermination()
+    merges = spark.read.parquet(f"{table}-merges")
+    assert sorted(r["through"] for r in merges.collect()) == [1, 3]
+    sqlcheck.assert_same(streams.current_totals(spark, table), root, want)
+    # Merged batches are not read again: replacing one of them changes nothing, running the last one again neither.
+    spark.read.parquet(f"{table}/batch_id=4").write.parquet(f"{tmp_path}/copy")
+    spark.read.parquet(f"{tmp_path}/copy").write.mode("overwrite").parquet(f"{table}/batch_id=4")
+    spark.read.parquet(f"{tmp_path}/copy").withColumn("total", F.lit(-1.0)).write.mode("overwrite").parquet(f"{table}/batch_id=0")
+    sqlcheck.assert_same(streams.current_totals(spark, table), root, want)
+    streams.merge_totals(spark, table, 4)
+    sqlcheck.assert_same(streams.current_totals(spark, table), root, want)
+
+
 def test_flat_records_survive_restart(spark, table_dir, split, tmp_path):
     root, src = split
     folder, first, second = src["zoo_flat"]
