@@ -21,6 +21,8 @@ from planktide.llm.words import BASE, BYTE_VALUE, TextBlock, Words, mix, prefix_
 BUCKETS = 1 << 18
 #: Occurrences added to both sides of a ratio, so that rare n-grams say little.
 PRIOR = 5.0
+#: Trusted texts that the ratios are learned from; the raw corpus is counted whole.
+TRUSTED_TEXTS = 500_000
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -129,19 +131,22 @@ def best_threshold(scored: DataFrame) -> float:
     return float(steps["step"].iloc[best] / 1000) if best < len(steps) else float("inf")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, trusted_texts: int = TRUSTED_TEXTS) -> DataFrame:
     """Statistics, score and verdict for every document.
 
     ``labels`` has doc_id and good (true, false or null). Half of the good ones, picked by a hash of
-    doc_id, are the trusted texts; the other labels set the threshold. ``base_failed`` marks texts of
+    doc_id, are the trusted texts, about ``trusted_texts`` of them if there are more, so that their ids fit
+    in every task and no text is moved; the other labels set the threshold. ``base_failed`` marks texts of
     under 50 words and those where over half the words lie in repeated three-word windows; ``kept``
     is false for them and otherwise says whether the score reaches the threshold. Null and empty
     texts have no words and fail.
     """
     labels = labels.filter("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    trusted = labels.filter("good").filter(half).select("doc_id", F.lit(True).alias("trusted"))
-    counts = ngram_counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left"))
+    trusted = staged(labels.filter("good").filter(half).select("doc_id", F.lit(True).alias("trusted")))
+    share = min(1.0, trusted_texts / max(1, trusted.count()))
+    trusted = trusted.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
+    counts = ngram_counts(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left"))
     scored = staged(score_texts(docs, likelihood_ratios(counts)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
