@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planktide.llm.staging import staged
+from planktide.llm.staging import small_side, staged
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -25,8 +25,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-#: An identifier of unknown form: a word of at least six signs with a digit or an @ in it.
-UNKNOWN = re.compile(r"[^\s,;:\"'()<>\[\]=]*[0-9@][^\s,;:\"'()<>\[\]=]*")
+#: An identifier of unknown form: a word of at least six signs with a digit or an @ in it. It is looked
+#: for only from the beginning of a word and never steps back, so long words cost no more than others.
+UNKNOWN = re.compile(r"(?<![^\s,;:\"'()<>\[\]=])[^\s,;:\"'()<>\[\]=0-9@]*+[0-9@][^\s,;:\"'()<>\[\]=]*+")
 LEAST_SIGNS = 6
 #: Numbers written in groups, such as phone and bank account numbers, are one identifier of so many digits.
 GROUPS = re.compile(r"(?:\(|(?<![A-Za-z0-9@.+-]))(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z]{4})?|[0-9]++)(?:[\x20().-]{1,3}[0-9]++(?![A-Za-z0-9@]|:[0-9]))++")
@@ -161,30 +162,36 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", "known", F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
 
+def without_spans(text: str, spans: Iterable[tuple[str, int, int]]) -> str:
+    """``text`` with every span (kind, start, end) replaced by its kind in brackets; of overlapping ones the first counts."""
+    parts, last = [], 0
+    for kind, start, end in spans:
+        if start >= last:
+            parts += [text[last:start], f"[{kind}]"]
+        last = max(last, end)
+    return "".join([*parts, text[last:]])
+
+
 def masked(docs: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` with every span of its text replaced by the span's kind in brackets.
+    """``docs`` with the personal data in its texts replaced by its kind in brackets.
 
-    The doc_id of ``spans`` is looked up in the column ``key`` of ``docs``, which must be there and differ in
-    every row. Documents without spans, or not in ``spans``, stay as they are.
+    ``spans`` is the result of ``find_personal_data``. Its doc_id is looked up in the column ``key`` of
+    ``docs``, which must differ in every row. Spans of fixed form are found again in each text, so only
+    the few documents with discovered ones take part in a join, and texts stay where they are. Documents
+    that are not in ``spans`` lose the spans of fixed form alone.
     """
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for value, own in zip(batch["text"], batch["spans"]):
+            for value, own in zip(batch["text"], batch["masked_spans"]):
                 text = value.as_py()
-                if text and own.is_valid:
-                    parts, last = [], 0
-                    for s in own.as_py():
-                        if s["start"] >= last:
-                            parts += [text[last:s["start"]], f"[{s['kind']}]"]
-                        last = max(last, s["end"])
-                    text = "".join([*parts, text[last:]])
-                texts.append(text)
+                found = [tuple(s.values()) for s in own.as_py()] if own.is_valid else known_spans(text or "")
+                texts.append(without_spans(text, found) if found else text)
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns], columns)
 
     columns = docs.columns
-    some = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("masked_id"), "spans").dropDuplicates(["masked_id"])
-    joined = docs.join(some, F.col(key) == F.col("masked_id"), "left").select(*docs.columns, "spans")
+    some = staged(spans.filter(F.size("spans") > F.size("known")).select(F.col("doc_id").alias("masked_id"), F.col("spans").alias("masked_spans")))
+    joined = docs.join(small_side(some.dropDuplicates(["masked_id"])), F.col(key) == F.col("masked_id"), "left").select(*docs.columns, "masked_spans")
     return joined.mapInArrow(mask, docs.schema)
 
 

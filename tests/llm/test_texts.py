@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -166,6 +167,18 @@ def test_quality_statistics_and_verdict(spark, docs, rows, nothing):
     assert quality.judge_quality(nothing, labels.limit(0)).count() == 0
 
 
+def test_long_words_take_linear_time():
+    """One long word in a text with a digit used to be searched from each of its letters."""
+    began = time.process_time()
+    assert personal_data.possible_spans("a" * 1_000_000 + " 1 " + "\u4e2d" * 1_000_000 + " user77x", []) == [(2_000_004, 2_000_011)]
+    assert time.process_time() - began < 2
+    plain = re.compile(r"[^\s,;:\"'()<>\[\]=]*[0-9@][^\s,;:\"'()<>\[\]=]*")
+    rng = random.Random(1)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab1@ ,=(.", k=rng.randint(0, 14)))
+        assert [m.span() for m in personal_data.UNKNOWN.finditer(text)] == [m.span() for m in plain.finditer(text)]
+
+
 def test_personal_data(spark, nothing):
     # All identifiers here are made up for the test.
     known = [(i, f"please write to user id {c}{i}@mail.example.com today") for i, c in enumerate("abcdefghijkl")]
