@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, one written table per stage.
 
 Each stage takes the session, the table the stage before it left, and the folder of the input
-tables. All but the last return documents with the columns they came with. Rows are told apart by
-a number each stage writes, so a missing or repeated doc_id neither loses nor mixes up documents.
+tables. All but the last return documents with the columns they came with. Where doc_id is missing
+or repeated, rows are told apart by a number of their own, so no document is lost or mixed up. Stages
+decide on narrow tables of row numbers; texts are joined with these where they are, not moved to them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ ROW = "stage_row_number"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` written with a number of its own in every row."""
+    """``docs`` with a number of its own in every row: doc_id if that is one, else a new one, written with the rows."""
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
     return staged(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
@@ -35,8 +38,10 @@ def by_row(rows: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without a letter and those that no learned language fits."""
-    judged = predict_languages(docs, fit_languages(docs), with_text=True)
-    return judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    own = {c: f"stage_{c}" for c in docs.columns if c in ("lang_pred", "score")}
+    judged = predict_languages(docs.withColumnsRenamed(own), fit_languages(docs), with_text=True)
+    known = judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return known.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,9 +63,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
     rows = numbered(docs)
-    copies = mix_sources(rows, key=ROW).filter("copies > 0").select(ROW, "copies")
-    repeated = rows.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    copies = staged(mix_sources(rows, key=ROW).filter("copies > 0").select(F.col(ROW), F.col("copies").alias("stage_copies")))
+    each = F.explode(F.sequence(F.lit(1), F.col("stage_copies"))).alias("stage_copy")
+    return rows.join(small_side(copies), ROW).select(*docs.columns, each).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
