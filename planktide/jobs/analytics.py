@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planktide.functions import clock, geo
+from planktide.jobs import quality
 from planktide.jobs import surveys as sj
 from planktide.operators import abundance as ab
 from planktide.operators.sinks import cut_lineage
 from planktide.plans import combined
 from planktide.plans.cooccurrence import cooccurrence_counts
 from planktide.plans.surveys import EVENT, NO_TAXA, STATION_PROJECT, TOW_PROJECT
+from planktide.operators import samples as sm
+from planktide.sources import tables as tb
 
 SURVEY = ("kingdom", "ProjectNumber")
 
@@ -237,3 +240,23 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def unsplit_taxon_series(spark: SparkSession, root: str) -> DataFrame:
+    """Counts with split-out taxa merged back into the taxon they came from, comparable over all years.
+
+    Counts are totalled per sample and taxon before samples are attached, so a frequent taxon or a
+    large sample is added up where it is read.
+    """
+    stations = sj.station_samples_phyto(spark, root).withColumn("survey", F.lit("station_phyto")).unionByName(
+        sj.station_samples_zoo(spark, root).withColumn("survey", F.lit("station_zoo"))).select("survey", F.col("BGCcode").alias("sample_key"), *EVENT)
+    tows = sm.tow_samples(tb.read_tow_samples(spark, root))
+    for survey, flag in (("tow_phyto", "P"), ("tow_zoo", "Z")):
+        stations = stations.unionByName(sm.filter_sample_type(tows, flag).select(F.lit(survey).alias("survey"), F.col("Sample").alias("sample_key"), *EVENT))
+    samples = stations.dropna().distinct()
+    roots = quality.taxon_parent_chain(spark, root).filter(~F.col("cyclic")).select("survey", F.col("taxon_name").alias("TaxonName"), "root_name")
+    counts = quality.raw_counts_frame(spark, root).filter("TaxonName is not null and sample_key is not null")
+    totals = counts.groupBy("survey", "sample_key", "TaxonName").agg(F.sum("abundance").alias("abundance"))
+    merged = totals.join(roots, ["survey", "TaxonName"], "left").withColumn("taxon", F.coalesce("root_name", "TaxonName"))
+    return merged.join(samples, ["survey", "sample_key"]).groupBy("survey", *EVENT, "taxon").agg(
+        F.coalesce(F.sum("abundance"), F.lit(0.0)).alias("abundance"), F.count_distinct("TaxonName").alias("n_names"))
