@@ -1,8 +1,8 @@
 """N-gram Jaccard join: texts that share at least 0.8 of their five-word shingles.
 
-A MinHash LSH forest proposes pairs. Every set of shingles has one signature per tree, and texts
-are partners if they agree on a prefix of the signature in any tree. The prefix is shortened
-until a pair at the threshold is found with the wanted probability. Texts reached from one
+MinHash banding proposes pairs. Every set of shingles has twenty signatures, and texts are partners
+if they agree in any of them. Signatures are as long as the wanted recall at the threshold allows:
+one length for all texts, not a forest of prefixes shortened for each of them. Texts reached from one
 another through partners form a neighbourhood, whose shingle sets are then compared exactly.
 
 Texts with equal shingle sets are one class from the start, so copies cost one row each, and
@@ -30,6 +30,8 @@ LONGEST_PREFIX = 8
 RECALL = 0.999
 #: Texts of a neighbourhood compared in one task; larger ones are compared block by block.
 BLOCK_TEXTS = 1000
+#: Texts sent to a worker at once.
+BATCH_TEXTS = 2000
 
 
 def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL) -> int:
@@ -135,7 +137,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Documents without a word, null texts among them, stand alone. Rows that share a doc_id count
     as documents of their own; other columns are ignored.
     """
-    signed = staged(signatures(docs, prefix_length(similarity)))
+    signed = staged(signatures(docs, prefix_length(similarity)), BATCH_TEXTS)
     sets = signed.filter("set_key is not null").groupBy("set_key").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("nodes").alias("nodes"))
     places = sets.select("set_key", F.posexplode("nodes").alias("tree", "node"))
@@ -143,7 +145,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     partners = connected_components(places.join(heads, ["tree", "node"]).select(F.col("set_key").alias("a"), F.col("head").alias("b")))
     hoods = partners.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
     held = staged(sets.select("set_key", "copies", "doc_id").join(partners.withColumnRenamed("node", "set_key"), "set_key").join(hoods, "root"))
-    compared = staged(_compared(_with_sets(docs, held), similarity))
+    compared = staged(_compared(_with_sets(docs, held), similarity), BATCH_TEXTS)
     links = compared.groupBy("set_key").agg(F.sum("links").alias("links"))
     classes = connected_components(compared.select(F.col("set_key").alias("a"), F.col("joined").alias("b")))
     found = signed.select("doc_id", "set_key").join(

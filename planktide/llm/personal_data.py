@@ -36,6 +36,8 @@ ROUNDS = 3
 #: A pattern needs so many different identifiers, and a found identifier so much trust.
 LEAST_SEEDS = 5
 LEAST_TRUST = 0.8
+#: Texts that are held as Python objects at once.
+ROWS_AT_ONCE = 256
 SPAN = "struct<kind: string, start: int, end: int>"
 
 
@@ -102,13 +104,20 @@ def patterns(text: str, start: int, end: int) -> list[str]:
     return found
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that neither their objects nor their results pile up."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def scan_documents(docs: DataFrame) -> DataFrame:
     """Per document its known spans, and every known or possible identifier with its patterns."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     place = pa.struct([*span, pa.field("name", pa.string()), pa.field("patterns", pa.list_(pa.string()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             spans, places = [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
@@ -181,7 +190,7 @@ def masked(docs: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
     that are not in ``spans`` lose the spans of fixed form alone.
     """
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             texts = []
             for value, own in zip(batch["text"], batch["masked_spans"]):
                 text = value.as_py()
