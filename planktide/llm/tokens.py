@@ -16,8 +16,8 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words and word parts kept per worker. Beyond it a store starts afresh, so memory stays bounded.
-KEPT_WORDS = 250_000
-KEPT_PARTS = 400_000
+KEPT_WORDS = 120_000
+KEPT_PARTS = 150_000
 LONGEST_KEPT = 1000
 CONTROL = regex.compile("[\x1c-\x1f]")
 PARTS = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
