@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every runnable job by name: public functions of the job modules taking (spark, root)."""
-    from planktide.jobs import analytics, places, quality, surveys
+    from planktide.jobs import analytics, comparisons, environment, exports, places, quality, refresh, surveys
     from planktide.streaming import jobs as streams
 
     found = {}
-    for module in (surveys, places, quality, analytics, streams):
+    for module in (surveys, places, quality, analytics, comparisons, environment, exports, refresh, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name.endswith("_frame"):
                 continue
