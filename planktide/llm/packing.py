@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces dealt to one partition: enough for nearly full sequences, little enough for one small task.
 PARTITION_PIECES = 4000
+#: Texts sent to a worker at once.
+BATCH_TEXTS = 1000
 ROUNDS = 4
 PLACES = "packed_in long, packed_bin int, packed_offset long, packed_open boolean, packed_gap int, packed_first boolean"
 
@@ -157,7 +159,7 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE_TOKENS, partition_pieces
 def packed_documents(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     pieces = token_pieces(docs, tokenizer, most=most).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(staged(pieces), most)
+    return pack_pieces(staged(pieces, BATCH_TEXTS), most)
 
 
 def pack_corpus(spark: SparkSession, root: str) -> DataFrame:
