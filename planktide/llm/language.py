@@ -99,12 +99,16 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def labelled_sample(labelled: DataFrame, rows: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Label, n-grams and their counts for about ``rows`` texts of each label, picked by a hash of the text."""
+    """Label, n-grams and their counts for about ``rows`` texts of each label.
+
+    Rows are picked by a hash of their place in the table, so a text with many copies is not taken with all of them.
+    """
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return []
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows / n))])
-    picked = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * float(1 << 30))
+    placed = labelled.withColumn("place", F.monotonically_increasing_id())
+    picked = placed.filter(F.pmod(F.xxhash64("place"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * float(1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -246,8 +246,9 @@ def learn_model(texts: DataFrame, known: Vocabulary, rare: np.ndarray) -> Model:
     model = first_model(known, rare)
     if not known.tokens:
         return model
-    order, parts = F.xxhash64("text"), math.ceil(known.tokens / SAMPLE_TOKENS)
-    sample = texts.select("text").filter(F.pmod(order, F.lit(parts)) == 0).repartition(1).sortWithinPartitions(order)
+    order, parts = F.xxhash64("place"), math.ceil(known.tokens / SAMPLE_TOKENS)
+    placed = texts.select("text", F.monotonically_increasing_id().alias("place"))
+    sample = placed.filter(F.pmod(order, F.lit(parts)) == 0).repartition(1).sortWithinPartitions(order)
     model = train(sample, known.own, model, max(1, min(MOST_PASSES, SAMPLE_TOKENS // known.tokens)) if parts == 1 else 2)
     return train(texts.coalesce(math.ceil(known.tokens / TASK_TOKENS)), known.own, model, 1) if parts > 1 else model
 

@@ -99,6 +99,24 @@ def test_near_duplicates_equal_all_pairs(docs, rows, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_a_common_passage_alone_does_not_bring_texts_together(spark):
+    random.seed(4)
+    passage = " ".join(f"common{i}" for i in range(60))
+    rows = [(i, passage + " " + " ".join(f"w{random.random()}" for _ in range(50))) for i in range(1500)]
+    docs = spark.createDataFrame(rows + [(1500, rows[7][1] + " more")], "doc_id long, text string")
+    signed = near_duplicates.signatures(docs, near_duplicates.prefix_length())
+    met = signed.select(F.posexplode("nodes")).groupBy("pos", "col").count().filter("count > 1").agg(F.sum("count")).first()[0]
+    assert met > 1000 and near_duplicates.partners(signed).select("a").distinct().count() < 50
+    assert {r.doc_id for r in near_duplicates.near_duplicates(docs).filter("n_links > 0").collect()} == {7, 1500}
+
+
+def test_near_duplicates_among_repeated_and_missing_ids(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(None, text), (None, text + " end"), (None, "other"), (3, text + " stop"), (3, "something else"), (3, "something else")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_links) for r in got) == [(0, 0), (0, 2), (0, 2), (3, 1), (3, 1), (3, 2)]
+
+
 def test_signature_prefix_is_shortened_until_recall():
     assert near_duplicates.prefix_length(0.8, 20, 0.999) == 5
     assert near_duplicates.prefix_length(0.8, 20, 0.9999) < 5
@@ -114,6 +132,11 @@ def test_languages_on_held_out_texts(docs, nothing):
     assert {r.lang_pred for r in language.predict_languages(docs, None).collect()} == {"und"}
 
 
+def test_language_sample_holds_few_copies_of_a_frequent_text(spark):
+    rows = spark.range(20000).selectExpr("if(id % 2 = 0, 'the same text again', concat('text ', id)) as text", "'en' as lang")
+    assert 300 < len(language.labelled_sample(rows, 400)) < 500
+
+
 def test_language_model_beats_word_frequencies(docs, rows, nothing):
     got = language_model.score_texts(docs.select("doc_id", "text"), docs.filter("doc_id % 7 <> 2"), common=50).collect()
     counts, ends = {}, 0
