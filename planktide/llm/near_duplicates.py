@@ -37,7 +37,7 @@ SKETCH_SLACK = 0.14
 #: Sketches of one node compared in one task; larger nodes are compared block by block.
 BLOCK_SKETCHES = 1000
 #: Texts of a neighbourhood compared in one task; larger ones are compared block by block.
-BLOCK_TEXTS = 1000
+BLOCK_TEXTS = 500
 #: Texts sent to a worker at once.
 BATCH_TEXTS = 2000
 
@@ -190,8 +190,9 @@ def compare_sets(keys: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: l
         held = np.zeros((len(sets), width), np.float32)
         held[owner[lo:hi], column[lo:hi] - at] = 1
         common += held @ held.T
-    linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-3
-    linked &= (side[:, None] != side[None, :]) if side.any() else ~np.eye(len(sets), dtype=bool)
+    linked = (side[:, None] != side[None, :]) if side.any() else ~np.eye(len(sets), dtype=bool)
+    for row, own, n in zip(linked, common, size):
+        row &= own >= similarity * (n + size - own) - 1e-3
     links = linked @ copies
     root = np.arange(len(sets))
     order = np.argsort(keys)
@@ -199,7 +200,7 @@ def compare_sets(keys: np.ndarray, copies: np.ndarray, side: np.ndarray, sets: l
     rank[order] = root
     root = rank
     while True:
-        least = np.minimum(root, np.where(linked, root[None, :], len(sets)).min(axis=1))
+        least = np.array([root[row].min(initial=own) for row, own in zip(linked, root)])
         if (least == root).all():
             return links, keys[order][root]
         root = least
