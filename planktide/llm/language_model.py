@@ -1,17 +1,20 @@
 """Scoring texts with a log-bilinear neural language model.
 
-A token is a word, lower-cased in A-Z, or the end of a text. Every word seen a few times has a
-vector for each of the two places before the next word and one for being that next word; only rarer
-words share theirs, by their last letters, and have the probability of their corpus count among
-those. A word's score in a context is the product of its vector with the sum of the context's.
+A token is a word, lower-cased in A-Z, or the end of a text. Every frequent word has a vector for
+each of the two places before the next word and one for being that next word; the others share
+theirs, by their last letters, and have the probability of their corpus count among those. A word's
+score in a context is the product of its vector with the sum of the context's.
 
 The vectors are trained by noise-contrastive estimation: first on a sample in one task, which
 settles what their directions mean, then on all texts, where tasks start from the sample's vectors
-and their changes are averaged. The vocabulary, and with it the model, grows with the corpus.
+and their changes are averaged.
 
-Counts of every word come from the whole corpus too. Words with vectors, and others frequent enough
-that only a bounded number of them can exist, are looked up where the text is; the rest are joined
-with the counts.
+Probabilities add up to 1 in every context: symbols with similar vectors form groups, and a symbol's
+probability is that of its group among all groups times its own among all members of the group.
+
+Counts of every word come from the whole corpus. A word is frequent if it makes up more than one in
+``common`` tokens. No more than ``common`` words can, which bounds the model on every worker however
+large the corpus is. Frequent words are looked up where the text is; the rest are joined with the counts.
 """
 
 from __future__ import annotations
@@ -29,17 +32,18 @@ from pyspark.sql import functions as F
 from planktide.llm.staging import staged
 from planktide.llm.words import TextBlock, Words, split_words, text_blocks
 
-#: Words seen less often in training share the vectors of one of ENDINGS classes.
+#: Words that are not common, or seen less often in training, share the vectors of one of ENDINGS classes.
 LEAST_SEEN = 5
-ENDINGS = 32
+ENDINGS = 1024
 #: A word that makes up more than one in COMMON tokens is common; there can be no more than COMMON such words.
 COMMON = 1_000_000
 #: Symbol 0 is the end of a text, 1 to ENDINGS are the classes of endings, and the words follow.
 END = 0
 WIDTH = 16
-#: Noise words drawn for each batch of tokens, and symbols over which a context's probabilities are summed.
+#: Noise words drawn for each batch of tokens.
 NOISE = 64
-SUMMED = 256
+#: The most frequent symbols, each a group of its own.
+ALONE = 128
 BATCH_TOKENS = 1024
 #: Tokens trained on at a time in one task, and in the sample; smaller corpora are gone through up to MOST_PASSES times.
 TASK_TOKENS = 4_000_000
@@ -50,7 +54,7 @@ BLOCK_SYMBOLS = 4096
 
 
 class Vocabulary(NamedTuple):
-    """Words looked up by hash with their counts, those with vectors of their own, and totals of all training tokens."""
+    """Common words by hash with their counts, those with vectors of their own, and totals of all training tokens."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -107,9 +111,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame, texts: int, common: int = COMMON) -> Vocabulary:
-    """Totals over all words and ends of texts, all words with vectors of their own, and the common words."""
+    """Totals over all words and ends of texts, and the common words."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.filter((F.col("n") >= LEAST_SEEN) | (F.col("n") * common > total)).select("word", "n").toArrow()
+    often = counts.filter(F.col("n") * common > total).select("word", "n").toArrow()
     hashes, n = often["word"].to_numpy().view(np.uint64), often["n"].to_numpy()
     order = np.argsort(hashes)
     hashes, n = hashes[order], n[order]
@@ -253,30 +257,65 @@ def learn_model(texts: DataFrame, known: Vocabulary, rare: np.ndarray) -> Model:
     return train(texts.coalesce(math.ceil(known.tokens / TASK_TOKENS)), known.own, model, 1) if parts > 1 else model
 
 
-def summed_symbols(share: np.ndarray, most: int = SUMMED) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols that stand for all in a sum over the vocabulary, and the logarithms of their weights.
+class Groups(NamedTuple):
+    """The group of each symbol, its place there, and the members of each group.
 
-    The most frequent half stands for itself, the other half is drawn from the rest by frequency.
+    A group's score in a context comes from the mean of its members' vectors and from how far they spread.
     """
-    if len(share) <= most:
-        return np.arange(len(share)), np.zeros(len(share), np.float32)
-    order = np.argsort(-share, kind="stable")
-    head, rest = order[:most // 2], order[most // 2:]
-    upto = np.cumsum(share[rest])
-    drawn = rest[np.searchsorted(upto, (np.arange(most // 2) + 0.5) * upto[-1] / (most // 2))]
-    return np.concatenate([head, drawn]), np.concatenate([np.zeros(len(head)), np.log(upto[-1] / share[drawn] / len(drawn))]).astype(np.float32)
-
 
-def log_probabilities(model: Model, summed: tuple[np.ndarray, np.ndarray], symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    group: np.ndarray
+    place: np.ndarray
+    members: list[np.ndarray]
+    means: np.ndarray
+    spreads: np.ndarray
+
+
+def group_symbols(model: Model) -> Groups:
+    """Put symbols with similar vectors together, in about as many groups as each has members."""
+    following = model.vectors[:, 2 * WIDTH:].astype(np.float32)
+    order = np.argsort(-model.share, kind="stable")
+    members = [order[i:i + 1] for i in range(min(ALONE, len(order)))]
+    rest = order[ALONE:]
+    if len(rest):
+        count = math.ceil(math.sqrt(len(rest)))
+        centred = following[rest, :-1] - following[rest, :-1].mean(axis=0)
+        along = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -2:]
+        slices = np.empty(len(rest), np.int64)
+        slices[np.argsort(along[:, 1], kind="stable")] = np.arange(len(rest)) * math.ceil(math.sqrt(count)) // len(rest)
+        members += np.array_split(rest[np.lexsort((along[:, 0], slices))], count)
+    group, place = np.empty((2, len(order)), np.int32)
+    means, spreads = np.zeros((WIDTH + 1, len(members)), np.float32), np.zeros((WIDTH, len(members)), np.float32)
+    for g, own in enumerate(members):
+        group[own], place[own] = g, np.arange(len(own))
+        vectors, bias = following[own, :-1], following[own, -1]
+        weights = np.exp(bias - bias.max())
+        means[-1, g] = bias.max() + np.log(weights.sum())
+        means[:-1, g] = weights @ vectors / weights.sum()
+        spreads[:, g] = weights @ (vectors - means[:-1, g]) ** 2 / weights.sum() / 2
+    return Groups(group, place, members, means, spreads)
+
+
+def log_shares(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the chosen column's share in each row of exponentials of ``scores``, which it overwrites."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def log_probabilities(model: Model, groups: Groups, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The log10 probability of the symbol at each place after the two before it."""
-    found, (all_of, weights) = np.empty(len(places)), summed
-    others = np.ascontiguousarray(model.vectors[all_of, 2 * WIDTH:].T, np.float32)
-    for at in range(0, len(places), 8192):
-        own = places[at:at + 8192]
-        context = context_vectors(model.vectors, symbols, own)
-        scores = context @ others + weights
-        top = scores.max(axis=1)
-        found[at:at + 8192] = np.einsum("ij,ij->i", context, model.vectors[symbols[own], 2 * WIDTH:]) - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    found = np.empty(len(places))
+    for at in range(0, len(places), 16384):
+        own = places[at:at + 16384]
+        context, word = context_vectors(model.vectors, symbols, own), symbols[own]
+        group = groups.group[word]
+        part = log_shares(context @ groups.means + context[:, :-1] ** 2 @ groups.spreads, group)
+        shared = np.flatnonzero(group >= ALONE)
+        shared = shared[np.argsort(group[shared], kind="stable")]
+        for rows in np.split(shared, np.flatnonzero(np.diff(group[shared])) + 1) if len(shared) else ():
+            members = model.vectors[groups.members[group[rows[0]]], 2 * WIDTH:].astype(np.float32)
+            part[rows] += log_shares(context[rows] @ members.T, groups.place[word[rows]])
+        found[at:at + 16384] = part
     return found / np.log(10)
 
 
@@ -291,24 +330,25 @@ def score_texts(docs: DataFrame, training: DataFrame, common: int = COMMON) -> D
     counts = staged(count_words(training))
     known = vocabulary(counts, training.count(), common)
     rare, sums = np.zeros((2, ENDINGS))
-    for r in counts.filter(F.col("n") < LEAST_SEEN).groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+    shares = (F.col("n") < LEAST_SEEN) | (F.col("n") * common <= known.tokens - known.ends)
+    for r in counts.filter(shares).groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         rare[r["kind"] - 1], sums[r["kind"] - 1] = r["n"], r["n"] + r["words"]
     model = learn_model(training, known, rare)
     inside = np.log10(np.append(0, sums) + 1)
     log_counts = np.log10(known.counts + 1.0)
     kept = [c for c in docs.columns if c != "text"]
-    shared = docs.sparkSession.sparkContext.broadcast((known.hashes, log_counts, known.own, model, summed_symbols(model.share), inside))
+    shared = docs.sparkSession.sparkContext.broadcast((known.hashes, log_counts, known.own, model, group_symbols(model), inside))
     end_count = np.log10(known.ends + 1.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, logs, own, model, summed, inside = shared.value
+        hashes, logs, own, model, groups, inside = shared.value
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 words = split_words(block, lower=True)
                 texts = len(block.start)
                 kinds = ending_classes(block, words.start, words.end)
                 symbols, places = symbol_sequence(words, texts, kinds, own)
-                scores = np.bincount(np.concatenate([words.text, np.arange(texts)]), log_probabilities(model, summed, symbols, places), texts)
+                scores = np.bincount(np.concatenate([words.text, np.arange(texts)]), log_probabilities(model, groups, symbols, places), texts)
                 at = look_up(hashes, words.hash)
                 log = np.where(at >= 0, logs[at] if len(logs) else 0.0, 0.0)
                 other = symbols[places[:len(at)]] <= ENDINGS

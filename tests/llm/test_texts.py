@@ -155,6 +155,22 @@ def test_language_model_beats_word_frequencies(docs, rows, nothing):
     assert language_model.score_texts(docs.select("doc_id", "text"), nothing).filter("n_known > 0").count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 100, 3000])
+def test_language_model_probabilities_add_up_to_one(size):
+    # A made-up model with random vectors.
+    random_state = np.random.default_rng(1)
+    share = random_state.pareto(1, size) + 0.01
+    vectors = random_state.normal(0, 0.7, (size, 3 * language_model.WIDTH + 1))
+    vectors[:, -1] = np.log(share / share.sum())
+    model = language_model.Model(share / share.sum(), vectors.astype(np.float16))
+    groups = language_model.group_symbols(model)
+    assert sorted(np.concatenate(groups.members)) == list(range(size))
+    for before in random_state.integers(0, size, (5, 2)):
+        symbols = np.column_stack([np.tile(before, (size, 1)), np.arange(size)]).ravel().astype(np.int32)
+        found = language_model.log_probabilities(model, groups, symbols, np.arange(2, 3 * size, 3))
+        assert (10 ** found).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_language_model_tells_words_of_like_endings_apart(spark):
     # Made-up sentences: all colours and all things end alike and occur equally often, but each thing has one colour.
     pick = random.Random(6)
