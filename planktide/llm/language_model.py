@@ -260,14 +260,13 @@ def learn_model(texts: DataFrame, known: Vocabulary, rare: np.ndarray) -> Model:
 class Groups(NamedTuple):
     """The group of each symbol, its place there, and the members of each group.
 
-    A group's score in a context comes from the mean of its members' vectors and from how far they spread.
+    A group's vector holds the mean of its members' vectors, their summed bias, and how far they spread.
     """
 
     group: np.ndarray
     place: np.ndarray
     members: list[np.ndarray]
-    means: np.ndarray
-    spreads: np.ndarray
+    vectors: np.ndarray
 
 
 def group_symbols(model: Model) -> Groups:
@@ -284,38 +283,42 @@ def group_symbols(model: Model) -> Groups:
         slices[np.argsort(along[:, 1], kind="stable")] = np.arange(len(rest)) * math.ceil(math.sqrt(count)) // len(rest)
         members += np.array_split(rest[np.lexsort((along[:, 0], slices))], count)
     group, place = np.empty((2, len(order)), np.int32)
-    means, spreads = np.zeros((WIDTH + 1, len(members)), np.float32), np.zeros((WIDTH, len(members)), np.float32)
+    grouped = np.zeros((2 * WIDTH + 1, len(members)), np.float32)
     for g, own in enumerate(members):
         group[own], place[own] = g, np.arange(len(own))
         vectors, bias = following[own, :-1], following[own, -1]
         weights = np.exp(bias - bias.max())
-        means[-1, g] = bias.max() + np.log(weights.sum())
-        means[:-1, g] = weights @ vectors / weights.sum()
-        spreads[:, g] = weights @ (vectors - means[:-1, g]) ** 2 / weights.sum() / 2
-    return Groups(group, place, members, means, spreads)
+        mean = weights @ vectors / weights.sum()
+        grouped[:WIDTH, g], grouped[WIDTH, g] = mean, bias.max() + np.log(weights.sum())
+        grouped[WIDTH + 1:, g] = weights @ (vectors - mean) ** 2 / weights.sum() / 2
+    return Groups(group, place, members, grouped)
 
 
 def log_shares(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The logarithm of the chosen column's share in each row of exponentials of ``scores``, which it overwrites."""
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(scores)), chosen]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+    """The logarithm of the chosen column's share in each row of exponentials of ``scores``."""
+    with np.errstate(over="ignore", divide="ignore"):
+        sums = np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
+    far = ~np.isfinite(sums)
+    if far.any():
+        top = scores[far].max(axis=1)
+        sums[far] = top + np.log(np.exp(scores[far] - top[:, None]).sum(axis=1))
+    return scores[np.arange(len(scores)), chosen] - sums
 
 
 def log_probabilities(model: Model, groups: Groups, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The log10 probability of the symbol at each place after the two before it."""
-    found = np.empty(len(places))
-    for at in range(0, len(places), 16384):
-        own = places[at:at + 16384]
-        context, word = context_vectors(model.vectors, symbols, own), symbols[own]
-        group = groups.group[word]
-        part = log_shares(context @ groups.means + context[:, :-1] ** 2 @ groups.spreads, group)
-        shared = np.flatnonzero(group >= ALONE)
-        shared = shared[np.argsort(group[shared], kind="stable")]
-        for rows in np.split(shared, np.flatnonzero(np.diff(group[shared])) + 1) if len(shared) else ():
-            members = model.vectors[groups.members[group[rows[0]]], 2 * WIDTH:].astype(np.float32)
-            part[rows] += log_shares(context[rows] @ members.T, groups.place[word[rows]])
-        found[at:at + 16384] = part
+    context, word = context_vectors(model.vectors, symbols, places), symbols[places]
+    group, found = groups.group[word], np.empty(len(places))
+    for at in range(0, len(places), 4096):
+        part = context[at:at + 4096]
+        found[at:at + 4096] = log_shares(np.hstack([part, part[:, :-1] ** 2]) @ groups.vectors, group[at:at + 4096])
+    shared = np.flatnonzero(group >= ALONE)
+    shared = shared[np.argsort(group[shared], kind="stable")]
+    for rows in np.split(shared, np.flatnonzero(np.diff(group[shared])) + 1) if len(shared) else ():
+        members = model.vectors[groups.members[group[rows[0]]], 2 * WIDTH:].astype(np.float32)
+        for at in range(0, len(rows), 4096):
+            part = rows[at:at + 4096]
+            found[part] += log_shares(context[part] @ members.T, groups.place[word[part]])
     return found / np.log(10)
 
 

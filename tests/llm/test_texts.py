@@ -155,13 +155,13 @@ def test_language_model_beats_word_frequencies(docs, rows, nothing):
     assert language_model.score_texts(docs.select("doc_id", "text"), nothing).filter("n_known > 0").count() == 0
 
 
-@pytest.mark.parametrize("size", [1, 100, 3000])
-def test_language_model_probabilities_add_up_to_one(size):
+@pytest.mark.parametrize("size, bias", [(1, 0), (100, 0), (3000, 0), (3000, 120), (3000, -150)])
+def test_language_model_probabilities_add_up_to_one(size, bias):
     # A made-up model with random vectors.
     random_state = np.random.default_rng(1)
     share = random_state.pareto(1, size) + 0.01
     vectors = random_state.normal(0, 0.7, (size, 3 * language_model.WIDTH + 1))
-    vectors[:, -1] = np.log(share / share.sum())
+    vectors[:, -1] = np.log(share / share.sum()) + bias
     model = language_model.Model(share / share.sum(), vectors.astype(np.float16))
     groups = language_model.group_symbols(model)
     assert sorted(np.concatenate(groups.members)) == list(range(size))
