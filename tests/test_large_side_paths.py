@@ -67,3 +67,17 @@ def test_crowded_zone_cells_are_spread_over_tasks(spark):
     sizes = [r["count"] for r in spread.filter("_plat = -34").groupBy("_part").count().collect()]
     assert len(sizes) == 10 and max(sizes) < 200
     assert copied.filter("_zlat = -34").count() == 20 and copied.filter("_zlat = 10").count() == 50
+
+
+def test_sentinels_that_nothing_can_meet_are_final(spark):
+    """Made-up samples: A and B share an event, C and D are alone, E has neither place nor time, like counts without a sample."""
+    at = datetime(2009, 5, 1)
+    samples = spark.createDataFrame([("A", 1.0, at), ("B", 1.0, at), ("C", 2.0, at), ("D", None, at), ("E", None, None)], "Sample string, Latitude double, At timestamp_ntz")
+    firsts = spark.createDataFrame([("Alpha una", date(2010, 1, 1)), ("Beta nova", date(2010, 1, 1)), ("Gamma rara", date(2008, 1, 1))], "Binomial string, StartDate date")
+    tracked = spark.createDataFrame([("C", date(2010, 1, 1), "Alpha una", 5.0)], "Sample string, StartDate date, Binomial string, v double")
+    stable = spark.createDataFrame([("D", "Beta nova", 3.0), ("D", "Gamma rara", 3.0)], "Sample string, Binomial string, v double")
+    met, final = ab.backfill_not_counted(samples, tracked, stable, firsts, "Sample", "Binomial", F.coalesce("At", F.lit(at).cast("timestamp_ntz")), "v",
+                                         ["Latitude", "At"], ["Latitude", "At"], together=2)
+    names = lambda df: sorted((r.Sample, r.Binomial, r.v) for r in df.collect())
+    assert names(final) == [("C", "Beta nova", -999.0), ("D", "Alpha una", -999.0)]
+    assert names(met) == sorted([("C", "Alpha una", 5.0), ("D", "Beta nova", -999.0), *[(s, t, -999.0) for s in "ABE" for t in ("Alpha una", "Beta nova")]])
