@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from planktide.jobs.exports import import_phyto_csv_exports, read_exports, write_wide_tables
 from planktide.operators.sinks import current_table
+from planktide.plans import combined
 from planktide.sources.csv import split_fields, split_records
 
 LONG = "kingdom string, ProjectNumber int, Latitude double, Longitude double, SampleDateUTC timestamp, taxon string, value double"
@@ -81,3 +82,12 @@ def test_import_replaces_both_tables(spark, table_dir, tmp_path):
         spark.createDataFrame([("f", text)], "file_name string, content string").write.parquet(f"{folder}/phyto_csv_exports.parquet")
         assert import_phyto_csv_exports(spark, str(folder)).count() == kept
         assert current_table(spark, "phyto_csv_records").count() == kept and current_table(spark, "phyto_csv_quarantine").count() == dropped
+
+
+def test_wide_rows_are_filled_between_sparse_columns(spark):
+    """First, last and neighbouring columns, one not yet counted, and an event without taxa."""
+    cells = spark.createDataFrame([(1.0, "a", 2.0), (1.0, "c", -1.0), (1.0, "d", 4.0), (2.0, "e", 5.0), (3.0, None, -1.0)], "Latitude double, taxon string, value double").selectExpr(
+        "Latitude", "0D AS Longitude", "timestamp'2010-01-01' AS SampleDateUTC", "taxon", "value")
+    wide = combined.wide_table(cells, {t: t for t in "abcde"})
+    assert "try_element_at" not in wide._jdf.queryExecution().analyzed().toString()
+    assert sorted((r.Latitude, r.a, r.b, r.c, r.d, r.e) for r in wide.collect()) == [(1, 2, 0, None, 4, 0), (2, 0, 0, 0, 0, 5), (3, 0, 0, 0, 0, 0)]
