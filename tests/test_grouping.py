@@ -42,3 +42,9 @@ def test_counts_are_dealt_by_event(spark, long, monkeypatch, job):
     monkeypatch.setattr(analytics, "abundance_long", lambda *a: long)
     got = job(spark, "")
     assert plan(got).count("hashpartitioning(Latitude") == 1 and got.count() == 3
+
+
+def test_pairs_of_events_need_no_second_join(long):
+    got = comparisons.match_surveys(long)
+    assert plan(got).count("Join [") == 1
+    assert [(r.taxa_a, r.taxa_b, r.taxa_both) for r in got.filter("km = 0").collect()] == [(1, 1, 1)]
