@@ -48,3 +48,10 @@ def test_pairs_of_events_need_no_second_join(long):
     got = comparisons.match_surveys(long)
     assert plan(got).count("Join [") == 1
     assert [(r.taxa_a, r.taxa_b, r.taxa_both) for r in got.filter("km = 0").collect()] == [(1, 1, 1)]
+
+
+def test_cells_are_described_from_one_row_an_event(long, monkeypatch):
+    written, write = [], comparisons.cut_lineage
+    monkeypatch.setattr(comparisons, "cut_lineage", lambda df: written.append(write(df)) or written[-1])
+    comparisons.cell_abundance(long)
+    assert written[0].count() == 4
