@@ -44,6 +44,13 @@ def test_counts_are_dealt_by_event(spark, long, monkeypatch, job):
     assert plan(got).count("hashpartitioning(Latitude") == 1 and got.count() == 3
 
 
+def test_presence_is_dealt_by_event(spark, long, monkeypatch):
+    monkeypatch.setattr(analytics.sj, "zoo_tow_frame", lambda *a: long.withColumnsRenamed({"taxon": "Species", "value": "ZAbund_m3"}))
+    got = analytics.zoo_tow_presence_absence(spark, "")
+    assert plan(got).count("hashpartitioning(Latitude") == 1
+    assert sorted(r.state for r in got.collect()) == ["absent"] * 5 + ["not_counted"] + ["present"] * 3
+
+
 def test_pairs_of_events_need_no_second_join(long):
     got = comparisons.match_surveys(long)
     assert plan(got).count("Join [") == 1
