@@ -37,6 +37,13 @@ def test_temperature_index_shuffles_only_events_at_the_end(spark, long):
     assert sorted((r.ProjectNumber, r.Latitude, r.cti, r.n_taxa) for r in got.collect()) == [(1, -31.0, 17.5, 2), (1, -30.0, 15.0, 1), (2, -30.0, 15.0, 1)]
 
 
+def test_matrix_follows_one_shuffle(long):
+    got = survey_matrix(long, "taxon", "value")
+    assert plan(got).count("Exchange hashpartitioning") == 1
+    assert {(r.ProjectNumber, r.Latitude): r.cells for r in got.collect()} == {
+        (1, -30.0): {"Alpha una": ONE}, (2, -30.0): {"Alpha una": ONE}, (1, -31.0): {"Alpha una": ONE, "Beta una": ONE, "Gamma una": None}, (1, -32.0): {}}
+
+
 @pytest.mark.parametrize("job", [analytics.shannon_diversity_per_event, analytics.taxon_occurrence_by_year])
 def test_counts_are_dealt_by_event(spark, long, monkeypatch, job):
     monkeypatch.setattr(analytics, "abundance_long", lambda *a: long)
