@@ -7,6 +7,7 @@ import pytest
 
 from planktide.jobs import analytics, comparisons, environment
 from planktide.operators.grouping import gather
+from planktide.plans import surveys
 from planktide.plans.combined import survey_matrix
 
 NOON, ONE = dt.datetime(2012, 6, 1, 12), math.e - 1  # ln(1 + ONE) = 1
@@ -69,3 +70,23 @@ def test_cells_are_described_from_one_row_an_event(long, monkeypatch):
     monkeypatch.setattr(comparisons, "cut_lineage", lambda df: written.append(write(df)) or written[-1])
     comparisons.cell_abundance(long)
     assert written[0].count() == 4
+
+
+def test_cells_gather_their_taxa_in_one_shuffle(spark, long, monkeypatch):
+    written = []
+    monkeypatch.setattr(analytics, "abundance_long", lambda *a: long)
+    monkeypatch.setattr(analytics, "cut_lineage", lambda df: written.append(df) or df)
+    got = analytics.plankton_region_clusters(spark, "", k=2)
+    assert sorted((r.lat_cell, r.n_taxa) for r in got.collect()) == [(-31, 2), (-30, 2)]
+    assert plan(written[0]).count("Exchange hashpartitioning") == 1
+
+
+def test_only_tracked_counts_carry_a_lookup_key(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(surveys, "gather", lambda rows, *a, **k: dealt.append(rows) or rows)
+    obs = spark.createDataFrame([("T1", n, "Diatom", *n.split(), 1.0) for n in ("Alpha una", "Beta una")],
+                                "BGCcode string, TaxonName string, TaxonGroup string, Genus string, Species string, Cells_L double")
+    log = spark.createDataFrame([("Beta una", dt.date(2010, 1, 1), "Beta spp.")], "TaxonName string, StartDate date, ParentName string")
+    surveys.sample_totals(surveys.PHYTO_STATION, obs, log)
+    assert "TaxonName" not in dealt[0].columns
+    assert {r.Binomial: r._lookup for r in dealt[0].collect()} == {"Alpha una": None, "Beta una": "Beta una"}
