@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from planktide.jobs import analytics, comparisons, environment
 from planktide.operators.grouping import gather
@@ -30,6 +31,11 @@ def test_tasks_grow_with_rows(spark):
     assert gather(spark.range(100), ["id"], together=5).rdd.getNumPartitions() == 20
 
 
+def test_tasks_are_not_merged_by_their_few_bytes(spark):
+    rows = gather(spark.range(1000), ["id"], together=300).groupBy("id").count()
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()) < 400
+
+
 def test_temperature_index_shuffles_only_events_at_the_end(spark, long):
     warm = spark.createDataFrame([(-30.0, 150.0, NOON, 10.0), (-31.0, 150.0, NOON, 20.0), (-32.0, 150.0, NOON, 5.0)],
                                  "Latitude double, Longitude double, SampleDateUTC timestamp, sst_c double")
