@@ -10,6 +10,7 @@ from planktide.jobs import analytics, comparisons, environment
 from planktide.operators.grouping import gather
 from planktide.plans import surveys
 from planktide.plans.combined import survey_matrix
+from planktide.sources import tables as tb
 
 NOON, ONE = dt.datetime(2012, 6, 1, 12), math.e - 1  # ln(1 + ONE) = 1
 LONG = "kingdom string, ProjectNumber int, Latitude double, Longitude double, SampleDateUTC timestamp, taxon string, value double"
@@ -96,3 +97,17 @@ def test_only_tracked_counts_carry_a_lookup_key(spark, monkeypatch):
     surveys.sample_totals(surveys.PHYTO_STATION, obs, log)
     assert "TaxonName" not in dealt[0].columns
     assert {r.Binomial: r._lookup for r in dealt[0].collect()} == {"Alpha una": None, "Beta una": "Beta una"}
+
+
+def test_series_deals_counts_by_sample_and_by_event(spark, tmp_path):
+    rows = {"tow_samples": [("S1", "T", "P", -30.0, 150.0, NOON), ("S2", "T", "P", -30.0, 150.0, NOON), ("S3", "T", "P", None, 150.0, NOON)],
+            "tow_phyto_counts": [("S1", "Beta una", None, None, None, 1.0, None), ("S1", "Beta una", None, None, None, 2.0, None),
+                                 ("S2", "Beta spp.", None, None, None, 4.0, None), ("S2", "Alpha una", None, None, None, None, None),
+                                 ("S3", "Alpha una", None, None, None, 8.0, None)],
+            "taxon_changelog": [("tow_phyto", "Beta una", dt.date(2010, 1, 1), "Beta spp."), ("tow_phyto", "Beta spp.", dt.date(2010, 1, 1), "Beta spp.")]}
+    for name in ("station_trips", "tow_samples", "station_phyto_counts", "tow_phyto_counts", "station_zoo_counts", "tow_zoo_counts", "taxon_changelog", "zone_boxes"):
+        spark.createDataFrame(rows.get(name, []), tb.SCHEMAS[name]).write.parquet(tb.table_path(str(tmp_path), name))
+    got = analytics.unsplit_taxon_series(spark, str(tmp_path))
+    # Samples and counts by sample, then both by event.
+    assert plan(got).count("Exchange hashpartitioning(survey") == 3
+    assert sorted((r.taxon, r.abundance, r.n_names) for r in got.collect()) == [("Alpha una", 0.0, 1), ("Beta spp.", 7.0, 2)]
