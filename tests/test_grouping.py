@@ -88,6 +88,19 @@ def test_cells_gather_their_taxa_in_one_shuffle(spark, long, monkeypatch):
     assert plan(written[0]).count("Exchange hashpartitioning") == 1
 
 
+def test_first_detection_sorts_only_counts_at_the_first_time(spark, monkeypatch):
+    later, written, write = NOON + dt.timedelta(days=1), [], analytics.cut_lineage
+    rows = [("phyto", 1, 5.0, 9.0, NOON, "Alpha una", 1.0), ("phyto", 1, 5.0, 8.0, NOON, "Alpha una", 1.0), ("phyto", 1, None, 1.0, NOON, "Alpha una", 1.0),
+            ("phyto", 1, -5.0, 1.0, later, "Alpha una", 1.0), ("phyto", 1, -9.0, 1.0, NOON - dt.timedelta(days=1), "Alpha una", -999.0),
+            ("phyto", None, None, 2.0, later, None, 1.0), ("phyto", 2, 6.0, None, later, "Alpha una", 1.0)]
+    monkeypatch.setattr(analytics, "abundance_long", lambda *a: spark.createDataFrame(rows, LONG))
+    monkeypatch.setattr(analytics, "cut_lineage", lambda df: written.append(df) or write(df))
+    got = analytics.first_detection_per_taxon(spark, "")
+    assert "Sort" not in plan(written[0]) and "SortMergeJoin" not in plan(got)
+    assert {tuple(r) for r in got.collect()} == {
+        ("phyto", 1, "Alpha una", NOON, later, 5.0, 8.0), ("phyto", None, None, later, later, None, 2.0), ("phyto", 2, "Alpha una", later, later, 6.0, None)}
+
+
 def test_only_tracked_counts_carry_a_lookup_key(spark, monkeypatch):
     dealt = []
     monkeypatch.setattr(surveys, "gather", lambda rows, *a, **k: dealt.append(rows) or rows)
